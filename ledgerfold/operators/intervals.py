@@ -30,6 +30,16 @@ from pyspark.sql import functions as F
 BLOCK = "__blk"
 
 
+# Microseconds from 1800-01-01 to the Unix epoch: time positions start at 1800 so they are never negative.
+_EPOCH_OFFSET_MICROS = 5364662400 * 1_000_000
+TIME_LEVELS = 54
+
+
+def time_position(ts: Column) -> Column:
+    """Non-negative microsecond position of a timestamp (valid from 1800 to 2370)."""
+    return F.unix_micros(ts) + F.lit(_EPOCH_OFFSET_MICROS)
+
+
 def levels_for(max_position: int) -> int:
     """Number of levels so that every position in [0, max_position + 1] fits below the root."""
     return max(1, int(max_position + 2).bit_length())
@@ -37,10 +47,8 @@ def levels_for(max_position: int) -> int:
 
 def ancestors(pos: Column, levels: int) -> Column:
     """Blocks containing ``pos`` at every level, as ARRAY<STRUCT<level, block>>."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(levels)),
-        lambda lv: F.struct(lv.alias("level"), F.shiftright(pos, lv).alias("block")),
-    )
+    return F.array(*[F.struct(F.lit(lv).alias("level"), F.shiftright(pos, lv).alias("block"))
+                     for lv in range(levels + 1)])
 
 
 def cover(lo: Column, hi: Column, levels: int) -> Column:

@@ -16,7 +16,7 @@ TABLES = ("businesses", "business_versions", "filings", "parties", "party_role_v
 
 def canon(value):
     """A comparable, hashable form of one cell."""
-    if value is None:
+    if value is None or value is pd.NaT or value is pd.NA:
         return None
     if isinstance(value, float):
         if math.isnan(value):
