@@ -42,32 +42,39 @@ def time_position(ts: Column) -> Column:
 
 def levels_for(max_position: int) -> int:
     """Number of levels so that every position in [0, max_position + 1] fits below the root."""
-    return max(1, int(max_position + 2).bit_length())
-
-
-def ancestors(pos: Column, levels: int) -> Column:
-    """Blocks containing ``pos`` at every level, as ARRAY<STRUCT<level, block>>."""
-    return F.array(*[F.struct(F.lit(lv).alias("level"), F.shiftright(pos, lv).alias("block"))
-                     for lv in range(levels + 1)])
-
-
-def cover(lo: Column, hi: Column, levels: int) -> Column:
-    """Canonical cover of the half-open interval ``[lo, hi)`` by dyadic blocks."""
-    items = []
-    for lv in range(levels):
-        size = 1 << lv
-        first = F.shiftright(lo + (size - 1), lv)
-        end = F.shiftright(hi, lv)
-        p_first = F.shiftright(lo + (2 * size - 1), lv + 1)
-        p_end = F.shiftright(hi, lv + 1)
-        for j in (first, end - 1):
-            inside = (j >= first) & (j < end)
-            parent = F.shiftright(j, 1)
-            parent_inside = (parent >= p_first) & (parent < p_end)
-            items.append(F.when(inside & ~parent_inside, F.struct(F.lit(lv).alias("level"), j.alias("block"))))
-    root_inside = (lo <= 0) & (hi >= (1 << levels))
-    items.append(F.when(root_inside, F.struct(F.lit(levels).alias("level"), F.lit(0).cast("bigint").alias("block"))))
-    return F.array_distinct(F.array_compact(F.array(*items)))
+    levels = max(1, int(max_position + 2).bit_length())
+    if levels > 61:
+        raise ValueError("positions must stay below 2**61")
+    return levels
+
+
+def ancestors(pos: str, levels: int) -> Column:
+    """Blocks containing position ``pos`` (a SQL expression) at every level,
+    as ARRAY<STRUCT<level, block>>."""
+    return F.expr(f"transform(sequence(0, {levels}), lv -> named_struct('level', lv, 'block', shiftright({pos}, lv)))")
+
+
+def cover(lo: str, hi: str, levels: int) -> Column:
+    """Canonical cover of the half-open interval ``[lo, hi)`` (SQL expressions) by dyadic blocks.
+
+    At level ``lv`` only the first and last block fully inside the interval
+    can be in the cover, and only when their parent block is not inside.
+    """
+    first = f"shiftright(({lo}) + (shiftleft(1L, lv) - 1), lv)"
+    end = f"shiftright({hi}, lv)"
+    p_first = f"shiftright(({lo}) + (shiftleft(1L, lv + 1) - 1), lv + 1)"
+    p_end = f"shiftright({hi}, lv + 1)"
+
+    def keep(j: str) -> str:
+        return f"({j} >= {first} AND {j} < {end} AND NOT (shiftright({j}, 1) >= {p_first} AND shiftright({j}, 1) < {p_end}))"
+
+    last = f"({end} - 1)"
+    per_level = (f"array(IF({keep(first)}, named_struct('level', lv, 'block', {first}), NULL), "
+                 f"IF({last} <> {first} AND {keep(last)}, named_struct('level', lv, 'block', {last}), NULL))")
+    root = (f"IF(({lo}) <= 0 AND ({hi}) >= shiftleft(1L, {levels}), "
+            f"array(named_struct('level', {levels}, 'block', 0L)), array())")
+    return F.expr(f"filter(concat(flatten(transform(sequence(0, {levels - 1}), lv -> {per_level})), {root}), "
+                  f"x -> x IS NOT NULL)")
 
 
 def stab_join(
@@ -84,9 +91,8 @@ def stab_join(
     ``row_hi`` may be NULL for an open interval. Both inputs keep all their
     columns; column names other than ``keys`` must not collide.
     """
-    top = F.lit(1 << levels).cast("bigint")
-    r = rows.withColumn(BLOCK, F.explode(cover(F.col(row_lo), F.coalesce(F.col(row_hi), top), levels)))
-    p = probes.withColumn(BLOCK, F.explode(ancestors(F.col(probe_pos), levels)))
+    r = rows.withColumn(BLOCK, F.explode(cover(f"`{row_lo}`", f"coalesce(`{row_hi}`, shiftleft(1L, {levels}))", levels)))
+    p = probes.withColumn(BLOCK, F.explode(ancestors(f"`{probe_pos}`", levels)))
     return p.join(r, [*keys, BLOCK], "inner").drop(BLOCK)
 
 
@@ -114,16 +120,15 @@ def nearest(
     """
     agg = F.max if direction == "before" else F.min
     per_block = (
-        rows.select(*keys, payload.alias("__v"), F.explode(ancestors(F.col(row_pos), levels)).alias(BLOCK))
+        rows.select(*keys, payload.alias("__v"), F.explode(ancestors(f"`{row_pos}`", levels)).alias(BLOCK))
         .groupBy(*keys, BLOCK)
         .agg(agg("__v").alias("__v"))
     )
-    pos = F.col(probe_pos)
-    top = F.lit(1 << levels).cast("bigint")
+    pos = f"`{probe_pos}`"
     if direction == "before":
-        blocks = cover(F.lit(0).cast("bigint"), pos + 1 if inclusive else pos, levels)
+        blocks = cover("0L", f"{pos} + 1" if inclusive else pos, levels)
     else:
-        blocks = cover(pos if inclusive else pos + 1, top, levels)
+        blocks = cover(pos if inclusive else f"{pos} + 1", f"shiftleft(1L, {levels})", levels)
     found = (
         probes.select(*probe_key, *[k for k in keys if k not in probe_key], F.explode(blocks).alias(BLOCK))
         .join(per_block, [*keys, BLOCK], "inner")

@@ -42,6 +42,8 @@ def canon(value):
         return pd.Timestamp(value).isoformat()
     if isinstance(value, (list, tuple, np.ndarray)):
         return tuple(canon(v) for v in value)
+    if hasattr(value, "asDict"):
+        return tuple(canon(v) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, canon(v)) for k, v in value.items()))
     if value is pd.NaT:
@@ -69,7 +71,8 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
 def assert_same(spark_df, sql: str, data_dir: str):
     """Spark result equals the DuckDB result as a multiset of rows."""
     columns = spark_df.columns
-    got = rows_of(spark_df.toPandas(), columns)
+    got = sorted((tuple(canon(v) for v in row) for row in spark_df.collect()),
+                 key=lambda r: tuple((v is None, str(v)) for v in r))
     expected_pdf = duck(sql, data_dir)
     assert list(expected_pdf.columns) == list(columns), (list(expected_pdf.columns), columns)
     expected = rows_of(expected_pdf, columns)
