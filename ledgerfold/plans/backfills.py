@@ -120,7 +120,7 @@ def run_backfill_alteration_meta(spark: SparkSession, data_dir: str) -> DataFram
 
 
 BACKFILL_TAX_IDS_SQL = """
-WITH l AS (SELECT corp_num, arg_max(bn_15, (event_timestmp, event_id)) AS bn_15 FROM legacy_events
+WITH l AS (SELECT corp_num, arg_max_null(bn_15, (event_timestmp, event_id)) AS bn_15 FROM legacy_events
            WHERE bn_15 IS NOT NULL AND trim(bn_15) <> '' GROUP BY corp_num)
 SELECT b.id AS business_id, b.identifier, l.bn_15 AS tax_id
 FROM businesses b JOIN l ON 'BC' || l.corp_num = b.identifier

@@ -328,7 +328,7 @@ FROM f
 """
 
 LATEST_FILINGS_SQL = """
-SELECT business_id, arg_max(id, (filing_date, id)) AS filing_id, arg_max(filing_type, (filing_date, id)) AS filing_type,
+SELECT business_id, arg_max_null(id, (filing_date, id)) AS filing_id, arg_max_null(filing_type, (filing_date, id)) AS filing_type,
        max(filing_date) AS filing_date
 FROM filings WHERE status = 'COMPLETED' AND filing_date IS NOT NULL GROUP BY business_id
 """

@@ -247,17 +247,17 @@ _VISIBLE = "v.transaction_id <= f.transaction_id AND v.operation_type <> 2 AND (
 SNAPSHOT_AS_OF_SQL = f"""
 SELECT f.id AS filing_id, f.business_id,
   max(v.transaction_id) AS version_txn,
-  arg_max(v.legal_name, v.transaction_id) AS legal_name, arg_max(v.legal_type, v.transaction_id) AS legal_type,
-  arg_max(v.state, v.transaction_id) AS state, arg_max(v.last_ar_date, v.transaction_id) AS last_ar_date
+  arg_max_null(v.legal_name, v.transaction_id) AS legal_name, arg_max_null(v.legal_type, v.transaction_id) AS legal_type,
+  arg_max_null(v.state, v.transaction_id) AS state, arg_max_null(v.last_ar_date, v.transaction_id) AS last_ar_date
 FROM filings f LEFT JOIN business_versions v ON v.id = f.business_id AND {_VISIBLE}
 WHERE f.transaction_id IS NOT NULL GROUP BY f.id, f.business_id
 """
 
 OFFICES_AS_OF_SQL = f"""
 SELECT f.id AS filing_id, v.office_type, v.address_type,
-  arg_max(v.id, (v.transaction_id, v.id)) AS address_id, arg_max(v.street, (v.transaction_id, v.id)) AS street,
-  arg_max(v.city, (v.transaction_id, v.id)) AS city, arg_max(v.region, (v.transaction_id, v.id)) AS region,
-  arg_max(v.country, (v.transaction_id, v.id)) AS country, arg_max(v.postal_code, (v.transaction_id, v.id)) AS postal_code
+  arg_max_null(v.id, (v.transaction_id, v.id)) AS address_id, arg_max_null(v.street, (v.transaction_id, v.id)) AS street,
+  arg_max_null(v.city, (v.transaction_id, v.id)) AS city, arg_max_null(v.region, (v.transaction_id, v.id)) AS region,
+  arg_max_null(v.country, (v.transaction_id, v.id)) AS country, arg_max_null(v.postal_code, (v.transaction_id, v.id)) AS postal_code
 FROM filings f JOIN address_versions v ON v.business_id = f.business_id AND {_VISIBLE}
 WHERE f.transaction_id IS NOT NULL AND v.office_id IS NOT NULL AND v.office_type IS NOT NULL
 GROUP BY f.id, v.office_type, v.address_type
@@ -281,7 +281,7 @@ FROM r JOIN parties p ON p.id = r.party_id
 
 SHARES_AS_OF_SQL = f"""
 WITH c AS (
-  SELECT f.id AS filing_id, v.id AS class_id, arg_max(v, v.transaction_id) AS v
+  SELECT f.id AS filing_id, v.id AS class_id, arg_max_null(v, v.transaction_id) AS v
   FROM filings f JOIN share_class_versions v ON v.business_id = f.business_id AND {_VISIBLE}
   WHERE f.transaction_id IS NOT NULL GROUP BY f.id, v.id)
 SELECT filing_id, class_id, v.name, v.priority, v.max_share_flag, v.max_shares, v.par_value, v.currency,
@@ -296,9 +296,9 @@ SELECT f.id AS filing_id,
      AND v.transaction_id < f.transaction_id) AS before_txn,
   (SELECT min(v.transaction_id) FROM business_versions v WHERE v.id = f.business_id AND v.operation_type <> 2
      AND v.transaction_id > f.transaction_id) AS after_txn,
-  (SELECT arg_max(v.legal_name, v.transaction_id) FROM business_versions v WHERE v.id = f.business_id
+  (SELECT arg_max_null(v.legal_name, v.transaction_id) FROM business_versions v WHERE v.id = f.business_id
      AND v.operation_type <> 2 AND v.transaction_id < f.transaction_id) AS before_name,
-  (SELECT arg_min(v.legal_name, v.transaction_id) FROM business_versions v WHERE v.id = f.business_id
+  (SELECT arg_min_null(v.legal_name, v.transaction_id) FROM business_versions v WHERE v.id = f.business_id
      AND v.operation_type <> 2 AND v.transaction_id > f.transaction_id) AS after_name
 FROM filings f WHERE f.transaction_id IS NOT NULL
 """
@@ -324,9 +324,9 @@ REGISTRY_AS_OF_DATE_SQL = """
 WITH t AS (SELECT max(transaction_id) AS t FROM filings
            WHERE transaction_id IS NOT NULL AND completion_date <= TIMESTAMPTZ '2024-01-01 00:00:00+00')
 SELECT v.id AS business_id, max(v.transaction_id) AS version_txn,
-  arg_max(v.identifier, v.transaction_id) AS identifier, arg_max(v.legal_name, v.transaction_id) AS legal_name,
-  arg_max(v.legal_type, v.transaction_id) AS legal_type, arg_max(v.state, v.transaction_id) AS state,
-  arg_max(v.last_ar_year, v.transaction_id) AS last_ar_year
+  arg_max_null(v.identifier, v.transaction_id) AS identifier, arg_max_null(v.legal_name, v.transaction_id) AS legal_name,
+  arg_max_null(v.legal_type, v.transaction_id) AS legal_type, arg_max_null(v.state, v.transaction_id) AS state,
+  arg_max_null(v.last_ar_year, v.transaction_id) AS last_ar_year
 FROM business_versions v, t
 WHERE v.transaction_id <= t.t AND v.operation_type <> 2 AND (v.end_transaction_id IS NULL OR v.end_transaction_id > t.t)
 GROUP BY v.id

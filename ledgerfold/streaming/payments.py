@@ -130,7 +130,7 @@ t AS (SELECT json_extract_string(payload, '$.paymentToken.id') AS payment_id,
         min(CASE WHEN json_type(payload, '$.paymentToken.statusCode') NOT IN ('OBJECT', 'ARRAY', 'NULL')
                  AND json_extract_string(payload, '$.paymentToken.statusCode') = 'COMPLETED' THEN published_at END) AS paid_at
       FROM m GROUP BY 1),
-f AS (SELECT payment_id, arg_min(id, id) AS filing_id, arg_min(status, id) AS status, arg_min(effective_date, id) AS eff
+f AS (SELECT payment_id, arg_min_null(id, id) AS filing_id, arg_min_null(status, id) AS status, arg_min_null(effective_date, id) AS eff
       FROM filings WHERE payment_id IS NOT NULL GROUP BY payment_id),
 s AS (SELECT t.payment_id, f.filing_id, t.paid_at, f.eff,
         CASE WHEN f.filing_id IS NULL THEN 'UNMATCHED' WHEN f.status = 'COMPLETED' THEN 'IGNORED_COMPLETED'
