@@ -58,7 +58,7 @@ def write_titled_csv(sections: Sequence[tuple[str, DataFrame, Sequence[str]]], p
 
 def publish_messages(df: DataFrame, subject: str, path: str) -> str:
     """Append one JSON message per row to a message folder: ``{"subject": .., "payload": {..}}``."""
-    payload = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
-    df.select(F.to_json(F.struct(F.lit(subject).alias("subject"), F.parse_json(payload).cast("string")
-                                 .alias("payload"))).alias("value")).write.mode("append").text(path)
+    payload = F.struct(*[F.col(c) for c in df.columns]).alias("payload")
+    df.select(F.to_json(F.struct(F.lit(subject).alias("subject"), payload)).alias("value")) \
+        .write.mode("append").text(path)
     return path
