@@ -71,28 +71,35 @@ def get_int_array(v: Column, path: str) -> Column:
     t = json_type(v, path)
     as_array = F.try_variant_get(v, path, "array<bigint>")
     int_array = t.isin(*[f"ARRAY<{x}>" for x in INTEGER_TYPES])
-    empty_array = t.startswith("ARRAY") & (F.array_size(F.try_variant_get(v, path, "array<variant>")) == 0)
+    empty_array = F.coalesce(F.array_size(get_array(v, path)) == 0, F.lit(False))
     return F.when(int_array | empty_array, as_array)
 
 
 def get_array(v: Column, path: str) -> Column:
-    """A JSON array at ``path`` as ARRAY<VARIANT>; NULL for any other type."""
-    return F.when(json_type(v, path).startswith("ARRAY"), F.try_variant_get(v, path, "array<variant>"))
+    """A JSON array at ``path`` as ARRAY<VARIANT>; NULL for any other type.
+
+    A cast, not a type probe: it never walks the array's elements.
+    """
+    return F.try_variant_get(v, path, "array<variant>")
+
+
+def get_object(v: Column, path: str) -> Column:
+    """A JSON object at ``path`` as MAP<STRING, VARIANT>; NULL for any other type."""
+    return F.try_variant_get(v, path, "map<string,variant>")
 
 
 def is_object(v: Column, path: str) -> Column:
-    return F.coalesce(json_type(v, path).startswith("OBJECT"), F.lit(False))
+    return get_object(v, path).isNotNull()
 
 
 def is_nonempty_object(v: Column, path: str) -> Column:
-    t = json_type(v, path)
-    return F.coalesce(t.startswith("OBJECT") & (t != "OBJECT<>"), F.lit(False))
+    return F.coalesce(F.size(get_object(v, path)) > 0, F.lit(False))
 
 
 def has_value(v: Column, path: str) -> Column:
     """True when ``path`` exists and is not a JSON null."""
-    t = json_type(v, path)
-    return F.coalesce(t != "VOID", F.lit(False))
+    x = F.variant_get(v, path, "variant")
+    return F.coalesce(x.isNotNull() & ~F.is_variant_null(x), F.lit(False))
 
 
 def keys_in_text_order(text: Column | str, json_path: str = "$.filing") -> Column:
@@ -102,7 +109,16 @@ def keys_in_text_order(text: Column | str, json_path: str = "$.filing") -> Colum
 
 
 def sections_in_text_order(text: Column | str, v: Column) -> Column:
-    """Known legal-filing sections of a body holding a non-empty object, in text order."""
-    flags = F.create_map(*[x for name in KNOWN_SECTIONS
-                           for x in (F.lit(name), is_nonempty_object(v, f"$.filing.{name}"))])
-    return F.filter(keys_in_text_order(text), lambda k: F.coalesce(F.try_element_at(flags, k), F.lit(False)))
+    """Known legal-filing sections of a body holding a non-empty object, in text order.
+
+    The order comes from the raw text; the object test looks up each present
+    key once in the parsed ``filing`` object, so sections a body does not
+    carry cost nothing.
+    """
+    sections = get_object(v, "$.filing")
+
+    def nonempty_known(k: Column) -> Column:
+        value = F.try_variant_get(F.try_element_at(sections, k), "$", "map<string,variant>")
+        return k.isin(*KNOWN_SECTIONS) & F.coalesce(F.size(value) > 0, F.lit(False))
+
+    return F.filter(keys_in_text_order(text), nonempty_known)

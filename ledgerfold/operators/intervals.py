@@ -48,33 +48,35 @@ def levels_for(max_position: int) -> int:
     return levels
 
 
-def ancestors(pos: str, levels: int) -> Column:
-    """Blocks containing position ``pos`` (a SQL expression) at every level,
-    as ARRAY<STRUCT<level, block>>."""
-    return F.expr(f"transform(sequence(0, {levels}), lv -> named_struct('level', lv, 'block', shiftright({pos}, lv)))")
+LEVEL = "__lvl"
 
 
-def cover(lo: str, hi: str, levels: int) -> Column:
-    """Canonical cover of the half-open interval ``[lo, hi)`` (SQL expressions) by dyadic blocks.
+def with_ancestors(df: DataFrame, pos: str, levels: int) -> DataFrame:
+    """One row per level with the block holding position ``pos`` (a SQL expression) at that level."""
+    return (df.withColumn(LEVEL, F.explode(F.sequence(F.lit(0), F.lit(levels))))
+            .withColumn(BLOCK, F.expr(f"shiftright({pos}, {LEVEL})")))
 
-    At level ``lv`` only the first and last block fully inside the interval
-    can be in the cover, and only when their parent block is not inside.
-    """
-    first = f"shiftright(({lo}) + (shiftleft(1L, lv) - 1), lv)"
-    end = f"shiftright({hi}, lv)"
-    p_first = f"shiftright(({lo}) + (shiftleft(1L, lv + 1) - 1), lv + 1)"
-    p_end = f"shiftright({hi}, lv + 1)"
 
-    def keep(j: str) -> str:
-        return f"({j} >= {first} AND {j} < {end} AND NOT (shiftright({j}, 1) >= {p_first} AND shiftright({j}, 1) < {p_end}))"
+def with_cover(df: DataFrame, lo: str, hi: str, levels: int) -> DataFrame:
+    """One row per block of the canonical cover of ``[lo, hi)`` (SQL expressions).
 
-    last = f"({end} - 1)"
-    per_level = (f"array(IF({keep(first)}, named_struct('level', lv, 'block', {first}), NULL), "
-                 f"IF({last} <> {first} AND {keep(last)}, named_struct('level', lv, 'block', {last}), NULL))")
-    root = (f"IF(({lo}) <= 0 AND ({hi}) >= shiftleft(1L, {levels}), "
-            f"array(named_struct('level', {levels}, 'block', 0L)), array())")
-    return F.expr(f"filter(concat(flatten(transform(sequence(0, {levels - 1}), lv -> {per_level})), {root}), "
-                  f"x -> x IS NOT NULL)")
+    At each level only the first and the last block fully inside the interval
+    can belong to the cover, and only when their parent block is not inside.
+    Rows are generated with a plain ``explode`` and filtered with arithmetic,
+    so the whole step stays in generated code.
+    """
+    hi_c = f"least({hi}, shiftleft(1L, {levels}))"
+    x = df.withColumn("__i", F.explode(F.sequence(F.lit(0), F.lit(2 * levels + 1))))
+    lv = "(__i DIV 2)"
+    first = f"shiftright(({lo}) + (shiftleft(1L, {lv}) - 1), {lv})"
+    end = f"shiftright({hi_c}, {lv})"
+    p_first = f"shiftright(({lo}) + (shiftleft(1L, {lv} + 1) - 1), {lv} + 1)"
+    p_end = f"shiftright({hi_c}, {lv} + 1)"
+    j = f"IF(__i % 2 = 0, {first}, {end} - 1)"
+    keep = (f"({j}) >= {first} AND ({j}) < {end} AND (__i % 2 = 0 OR {end} - 1 <> {first}) "
+            f"AND NOT (shiftright({j}, 1) >= {p_first} AND shiftright({j}, 1) < {p_end})")
+    return (x.withColumn(LEVEL, F.expr(f"CAST({lv} AS INT)")).withColumn(BLOCK, F.expr(j))
+            .where(F.expr(keep)).drop("__i"))
 
 
 def stab_join(
@@ -91,9 +93,9 @@ def stab_join(
     ``row_hi`` may be NULL for an open interval. Both inputs keep all their
     columns; column names other than ``keys`` must not collide.
     """
-    r = rows.withColumn(BLOCK, F.explode(cover(f"`{row_lo}`", f"coalesce(`{row_hi}`, shiftleft(1L, {levels}))", levels)))
-    p = probes.withColumn(BLOCK, F.explode(ancestors(f"`{probe_pos}`", levels)))
-    return p.join(r, [*keys, BLOCK], "inner").drop(BLOCK)
+    r = with_cover(rows, f"`{row_lo}`", f"coalesce(`{row_hi}`, shiftleft(1L, {levels}))", levels)
+    p = with_ancestors(probes, f"`{probe_pos}`", levels)
+    return p.join(r, [*keys, LEVEL, BLOCK], "inner").drop(LEVEL, BLOCK)
 
 
 def nearest(
@@ -109,30 +111,25 @@ def nearest(
     inclusive: bool = False,
     out: str = "nearest",
 ) -> DataFrame:
-    """For each probe, ``payload`` of the row with the nearest position on one side.
-
-    ``payload`` must be a struct whose first field orders rows (normally the
-    position, then a tie-breaker): ``before`` takes the largest struct among
-    rows with position ``< probe_pos`` (``<=`` when inclusive), ``after`` the
-    smallest among rows with position ``> probe_pos`` (``>=`` when inclusive).
-    ``probe_key`` names columns unique per probe. The probe gets column
-    ``out`` (NULL when no row qualifies).
+    """For each probe, the extreme ``payload`` among rows on one side of its position.
+
+    ``before`` takes the largest ``payload`` among rows with position
+    ``< probe_pos`` (``<=`` when inclusive); ``after`` the smallest among rows
+    with position ``> probe_pos`` (``>=``). With a payload that starts with the
+    row position this is the nearest row; with another payload it is a prefix
+    (or suffix) maximum. ``probe_key`` names columns unique per probe. The
+    probe gets column ``out`` (NULL when no row qualifies).
     """
     agg = F.max if direction == "before" else F.min
-    per_block = (
-        rows.select(*keys, payload.alias("__v"), F.explode(ancestors(f"`{row_pos}`", levels)).alias(BLOCK))
-        .groupBy(*keys, BLOCK)
-        .agg(agg("__v").alias("__v"))
-    )
-    pos = f"`{probe_pos}`"
+    per_block = (with_ancestors(rows.select(*keys, F.col(row_pos).alias("__pos"), payload.alias("__v")), "__pos",
+                                levels)
+                 .groupBy(*keys, LEVEL, BLOCK).agg(agg("__v").alias("__v")))
+    extra = [k for k in keys if k not in probe_key]
+    base = probes.select(*probe_key, *extra, F.col(probe_pos).alias("__ppos"))
     if direction == "before":
-        blocks = cover("0L", f"{pos} + 1" if inclusive else pos, levels)
+        blocks = with_cover(base, "0L", "__ppos + 1" if inclusive else "__ppos", levels)
     else:
-        blocks = cover(pos if inclusive else f"{pos} + 1", f"shiftleft(1L, {levels})", levels)
-    found = (
-        probes.select(*probe_key, *[k for k in keys if k not in probe_key], F.explode(blocks).alias(BLOCK))
-        .join(per_block, [*keys, BLOCK], "inner")
-        .groupBy(*probe_key)
-        .agg(agg("__v").alias(out))
-    )
+        blocks = with_cover(base, "__ppos" if inclusive else "__ppos + 1", f"shiftleft(1L, {levels})", levels)
+    found = (blocks.drop("__ppos").join(per_block, [*keys, LEVEL, BLOCK], "inner")
+             .groupBy(*probe_key).agg(agg("__v").alias(out)))
     return probes.join(found, list(probe_key), "left")
