@@ -133,3 +133,31 @@ def nearest(
     found = (blocks.drop("__ppos").join(per_block, [*keys, LEVEL, BLOCK], "inner")
              .groupBy(*probe_key).agg(agg("__v").alias(out)))
     return probes.join(found, list(probe_key), "left")
+
+
+def prefix_max(
+    probes: DataFrame,
+    rows: DataFrame,
+    keys: Sequence[str],
+    probe_key: Sequence[str],
+    probe_pos: str,
+    row_pos: str,
+    payloads: dict[str, Column],
+    levels: int,
+    inclusive: bool = True,
+) -> DataFrame:
+    """Several prefix maxima in one pass: for each probe and each named payload,
+    the largest non-NULL payload among rows with position ``<= probe_pos``
+    (``<`` when not inclusive). A payload of ``struct(position, value)`` that is
+    NULL where the value is missing gives "last non-NULL value so far".
+    """
+    names = list(payloads)
+    per_block = (with_ancestors(rows.select(*keys, F.col(row_pos).alias("__pos"),
+                                            *[payloads[n].alias(n) for n in names]), "__pos", levels)
+                 .groupBy(*keys, LEVEL, BLOCK).agg(*[F.max(n).alias(n) for n in names]))
+    extra = [k for k in keys if k not in probe_key]
+    base = probes.select(*probe_key, *extra, F.col(probe_pos).alias("__ppos"))
+    blocks = with_cover(base, "0L", "__ppos + 1" if inclusive else "__ppos", levels)
+    found = (blocks.drop("__ppos").join(per_block, [*keys, LEVEL, BLOCK], "inner")
+             .groupBy(*probe_key).agg(*[F.max(n).alias(n) for n in names]))
+    return probes.join(found, list(probe_key), "left")
