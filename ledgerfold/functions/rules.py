@@ -131,3 +131,48 @@ def registrar_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(list(REGISTRARS), "name string, title string, start_text string, end_text string") \
         .selectExpr("name", "title", "CAST(start_text AS TIMESTAMP_NTZ) AS start_local",
                     "CAST(end_text AS TIMESTAMP_NTZ) AS end_local")
+
+
+# Filings each role may submit, by business state and legal type: (role, state, filing, sub type, legal types).
+_CORPS = ("CP", "BC", "BEN", "CC", "ULC", "LLC")
+ALLOWED_FILINGS = (
+    ("staff", "ACTIVE", "alteration", None, ("BC", "BEN", "ULC")),
+    ("staff", "ACTIVE", "annualReport", None, ("CP", "BEN")),
+    ("staff", "ACTIVE", "changeOfAddress", None, ("CP", "BEN")),
+    ("staff", "ACTIVE", "changeOfDirectors", None, ("CP", "BEN")),
+    ("staff", "ACTIVE", "changeOfRegistration", None, ("SP", "GP")),
+    ("staff", "ACTIVE", "conversion", None, ("SP", "GP", "BEN")),
+    ("staff", "ACTIVE", "correction", None, ("CP", "BEN")),
+    ("staff", "ACTIVE", "courtOrder", None, _CORPS),
+    ("staff", "ACTIVE", "dissolution", None, _CORPS + ("SP", "GP")),
+    ("staff", "ACTIVE", "incorporationApplication", None, ("CP", "BC", "BEN")),
+    ("staff", "ACTIVE", "registration", None, ("SP", "GP")),
+    ("staff", "ACTIVE", "specialResolution", None, ("CP",)),
+    ("staff", "ACTIVE", "transition", None, ("BC", "BEN")),
+    ("staff", "ACTIVE", "registrarsNotation", None, _CORPS),
+    ("staff", "ACTIVE", "registrarsOrder", None, _CORPS),
+    ("staff", "HISTORICAL", "courtOrder", None, _CORPS),
+    ("staff", "HISTORICAL", "registrarsNotation", None, _CORPS),
+    ("staff", "HISTORICAL", "registrarsOrder", None, _CORPS),
+    ("staff", "HISTORICAL", "restoration", "fullRestoration", _CORPS),
+    ("staff", "HISTORICAL", "restoration", "limitedRestoration", ("BC", "BEN", "CC", "ULC", "LLC")),
+    ("user", "ACTIVE", "alteration", None, ("BC", "BEN", "ULC")),
+    ("user", "ACTIVE", "annualReport", None, ("CP", "BEN")),
+    ("user", "ACTIVE", "changeOfAddress", None, ("CP", "BEN")),
+    ("user", "ACTIVE", "changeOfDirectors", None, ("CP", "BEN")),
+    ("user", "ACTIVE", "changeOfRegistration", None, ("SP", "GP")),
+    ("user", "ACTIVE", "dissolution", None, _CORPS + ("SP", "GP")),
+    ("user", "ACTIVE", "incorporationApplication", None, ("CP", "BC", "BEN")),
+    ("user", "ACTIVE", "registration", None, ("SP", "GP")),
+    ("user", "ACTIVE", "specialResolution", None, ("CP",)),
+    ("user", "ACTIVE", "transition", None, ("BC", "BEN")),
+)
+
+# Submitter roles that act as staff.
+STAFF_SUBMITTER_ROLES = ("staff", "system", "colin")
+
+
+def allowed_filing_table(spark: SparkSession) -> DataFrame:
+    rows = [(role, state, filing, sub, lt) for role, state, filing, sub, types in ALLOWED_FILINGS for lt in types]
+    return spark.createDataFrame(rows, "role string, state string, filing_type string, sub_type string, "
+                                       "legal_type string")
