@@ -122,3 +122,13 @@ def sections_in_text_order(text: Column | str, v: Column) -> Column:
         return k.isin(*KNOWN_SECTIONS) & F.coalesce(F.size(value) > 0, F.lit(False))
 
     return F.filter(keys_in_text_order(text), nonempty_known)
+
+
+def may_have_keys(text: Column | str, *keys: str) -> Column:
+    """Cheap, exact pre-filter before parsing: a body can only hold one of ``keys`` as an object key
+    if its raw text contains the quoted key, or a ``\\u`` escape that could spell it."""
+    raw = F.col(text) if isinstance(text, str) else text
+    cond = F.instr(raw, "\\u") > 0
+    for k in keys:
+        cond = cond | (F.instr(raw, f'"{k}"') > 0)
+    return F.coalesce(cond, F.lit(False))

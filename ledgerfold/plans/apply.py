@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions import filing_parts as fp
 from ledgerfold.functions.json_body import (
-    get_array, get_bool, get_date, get_int, get_object, get_str, is_nonempty_object, is_object, parse_body,
+    get_array, get_bool, get_date, get_int, get_object, get_str, is_nonempty_object, is_object, may_have_keys,
+    parse_body,
 )
 from ledgerfold.functions.names import party_name_key
 from ledgerfold.operators.intervals import levels_for, nearest, prefix_max
@@ -27,7 +28,10 @@ V = "__body"
 
 def completed_bodies(filings: DataFrame, *sections: str) -> DataFrame:
     """Completed filings with a parsed body, optionally only those carrying one of ``sections``."""
-    f = filings.where(F.col("status") == "COMPLETED").withColumn(V, parse_body("filing_json")).where(F.col(V).isNotNull())
+    f = filings.where(F.col("status") == "COMPLETED")
+    if sections:
+        f = f.where(may_have_keys("filing_json", *sections))
+    f = f.withColumn(V, parse_body("filing_json")).where(F.col(V).isNotNull())
     if sections:
         cond = None
         for s in sections:

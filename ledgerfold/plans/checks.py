@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.functions import filing_parts as fp
 from ledgerfold.functions.codes import country_code
-from ledgerfold.functions.json_body import get_date, get_str, get_timestamp, is_object, parse_body
+from ledgerfold.functions.json_body import get_date, get_str, get_timestamp, is_object, may_have_keys, parse_body
 from ledgerfold.functions.names import is_blank
 from ledgerfold.operators.versions import current
 from ledgerfold.plans import quality
@@ -22,8 +22,10 @@ from ledgerfold.sources.tables import Tables
 V = "__body"
 
 
-def _bodies(filings: DataFrame) -> DataFrame:
-    return filings.withColumn(V, parse_body("filing_json")).where(F.col(V).isNotNull())
+def _bodies(filings: DataFrame, *keys: str) -> DataFrame:
+    """Filings with a parsed body; only bodies that may carry one of ``keys`` are parsed."""
+    return (filings.where(may_have_keys("filing_json", *keys)).withColumn(V, parse_body("filing_json"))
+            .where(F.col(V).isNotNull()))
 
 
 def _with_role(parties: Column, role: str) -> Column:
@@ -49,7 +51,7 @@ def validate_incorporations(filings: DataFrame) -> DataFrame:
     """Completing party, incorporators and directors, cooperative rules, mailing fields and effective date."""
     s = "$.filing.incorporationApplication"
     v = F.col(V)
-    f = _bodies(filings).where(is_object(v, s)).select(
+    f = _bodies(filings, "incorporationApplication").where(is_object(v, s)).select(
         F.col("id").alias("filing_id"), "filing_date",
         F.coalesce(get_str(v, f"{s}.nameRequest.legalType"), get_str(v, "$.filing.business.legalType"))
         .alias("legal_type"),
@@ -99,7 +101,8 @@ def validate_registrations(filings: DataFrame, naics: DataFrame) -> DataFrame:
         get_str(v, f"$.filing.{sec}.business.naics.naicsCode").alias("code"),
         get_str(v, f"$.filing.{sec}.business.naics.naicsDescription").alias("description"))
         for sec in REGISTRATION_SECTIONS])
-    f = (_bodies(filings).select(F.col("id").alias("filing_id"), "filing_date", F.explode(per_section).alias("x"))
+    f = (_bodies(filings, *REGISTRATION_SECTIONS)
+         .select(F.col("id").alias("filing_id"), "filing_date", F.explode(per_section).alias("x"))
          .where("x.present").select("filing_id", "filing_date", "x.*"))
     titles = (naics.where(F.col("level") == 5).select(F.col("code"), F.col("class_title").alias("title"))
               .groupBy("code").agg(F.collect_set(F.upper("title")).alias("titles")))
@@ -130,7 +133,7 @@ def validate_dissolutions(filings: DataFrame, businesses: DataFrame) -> DataFram
     s = "$.filing.dissolution"
     v = F.col(V)
     b = businesses.select(F.col("id").alias("business_id"), "legal_type")
-    f = _bodies(filings).where(is_object(v, s)).join(b, "business_id", "left").select(
+    f = _bodies(filings, "dissolution").where(is_object(v, s)).join(b, "business_id", "left").select(
         F.col("id").alias("filing_id"), "legal_type", get_str(v, f"{s}.dissolutionType").alias("kind"),
         get_str(v, f"{s}.dissolutionStatementType").alias("statement"),
         get_str(v, f"{s}.affidavitFileKey").alias("affidavit"), fp.parties(v, f"{s}.parties").alias("parties"))
@@ -168,7 +171,7 @@ def validate_alterations(filings: DataFrame, businesses: DataFrame) -> DataFrame
     s = "$.filing.alteration"
     v = F.col(V)
     b = businesses.select(F.col("id").alias("business_id"), "legal_type", "legal_name", "identifier")
-    f = _bodies(filings).where(is_object(v, s)).join(b, "business_id", "left").select(
+    f = _bodies(filings, "alteration").where(is_object(v, s)).join(b, "business_id", "left").select(
         F.col("id").alias("filing_id"), "legal_type", "legal_name", "identifier",
         get_str(v, f"{s}.business.legalType").alias("target"), is_object(v, f"{s}.nameRequest").alias("has_nr"),
         get_str(v, f"{s}.nameRequest.legalName").alias("nr_name"))

@@ -150,7 +150,10 @@ def registration_changes(filings: DataFrame, address_versions: DataFrame, party_
         .select(F.col("id").alias("filing_id"))
     prev = previous_completed_filing(filings).join(cor, "filing_id", "left_semi").where(
         F.col("previous_filing_id").isNotNull())
-    probes = filings.where(F.col("transaction_id").isNotNull())
+    # Only the registration changes and their previous filings need a point-in-time state.
+    needed = prev.select(F.col("filing_id").alias("id")).unionByName(
+        prev.select(F.col("previous_filing_id").alias("id"))).distinct()
+    probes = filings.where(F.col("transaction_id").isNotNull()).join(needed, "id", "left_semi")
     bv = business_versions.select(F.col("id").alias("business_id"), "transaction_id", "end_transaction_id",
                                   "operation_type", "legal_name", "naics_code")
     levels = txn_levels((filings, "transaction_id"), (business_versions, "transaction_id"))
