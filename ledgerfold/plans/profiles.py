@@ -14,6 +14,7 @@ from ledgerfold.plans.checks import compliance_warnings
 from ledgerfold.plans.deadlines import ar_obligations, ar_windows, good_standing
 from ledgerfold.plans.filings import latest_filings, previous_completed_filing
 from ledgerfold.plans.temporal import name_changes, offices_as_of, parties_as_of, txn_probes
+from ledgerfold.session import ensure_checkpoint_dir
 from ledgerfold.sources.tables import Tables
 
 UNFINISHED = ("DRAFT", "PENDING", "PENDING_CORRECTION", "ERROR")
@@ -148,8 +149,10 @@ def registration_changes(filings: DataFrame, address_versions: DataFrame, party_
     name, industry code, office address fields (country and type ignored), and parties."""
     cor = filings.where((F.col("status") == "COMPLETED") & (F.col("filing_type") == "changeOfRegistration")) \
         .select(F.col("id").alias("filing_id"))
+    # The pairs feed several joins; they are materialised once in the shared checkpoint folder.
+    ensure_checkpoint_dir(filings.sparkSession)
     prev = previous_completed_filing(filings).join(cor, "filing_id", "left_semi").where(
-        F.col("previous_filing_id").isNotNull())
+        F.col("previous_filing_id").isNotNull()).checkpoint(eager=True)
     # Only the registration changes and their previous filings need a point-in-time state.
     needed = prev.select(F.col("filing_id").alias("id")).unionByName(
         prev.select(F.col("previous_filing_id").alias("id"))).distinct()
