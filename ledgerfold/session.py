@@ -50,3 +50,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     local_dir = tempfile.mkdtemp(prefix="ledgerfold-ckpt-")
     spark.sparkContext.setCheckpointDir(local_dir)
     return local_dir
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names (local, HDFS, object store)."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jvm_path))
+
+
+def join_path(base: str, *parts: str) -> str:
+    """Join path segments without touching a URI scheme (``file:``, ``hdfs://``, ``s3a://``)."""
+    return "/".join([base.rstrip("/")] + [p.strip("/") for p in parts])

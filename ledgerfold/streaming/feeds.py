@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerfold.session import ensure_checkpoint_dir
+from ledgerfold.session import ensure_checkpoint_dir, join_path
 from ledgerfold.sources.tables import schema_of
 
 
@@ -21,7 +20,7 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def fresh_state_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run's checkpoint and sink, under the session's shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)
-    return os.path.join(base.replace("file:", ""), "streams", f"{job}-{uuid.uuid4().hex}")
+    return join_path(base, "streams", f"{job}-{uuid.uuid4().hex}")
 
 
 def await_caught_up(query: StreamingQuery, timeout_s: float = 600) -> None:

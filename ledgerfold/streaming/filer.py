@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.json_body import get_int, parse_body
 from ledgerfold.plans.apply import replay_ledger
 from ledgerfold.sources.tables import Tables
+from ledgerfold.session import path_exists
 from ledgerfold.streaming.feeds import await_caught_up, fresh_state_dir, read_table_stream
 
 OUTCOME_SCHEMA = "message_id string, filing_id bigint, outcome string"
@@ -57,7 +58,7 @@ def stream_filer(spark: SparkSession, data_dir: str, state_dir: str) -> DataFram
              .trigger(availableNow=True).start())
     await_caught_up(query)
     path = os.path.join(state_dir, "outcomes")
-    if not os.path.exists(path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], OUTCOME_SCHEMA)
     return spark.read.schema(OUTCOME_SCHEMA).parquet(path)
 

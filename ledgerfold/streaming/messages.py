@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.json_body import get_str, is_object, parse_body
 from ledgerfold.functions.names import is_blank
 from ledgerfold.sources.tables import Tables
+from ledgerfold.session import path_exists
 from ledgerfold.streaming.feeds import await_caught_up, fresh_state_dir, overwrite_each_batch, read_table_stream
 
 MESSAGE_COLUMNS = ("message_id", "subject", "payload", "published_at", "received_at", "delivery_count")
@@ -70,7 +71,7 @@ def stream_tracker(spark: SparkSession, data_dir: str, state_dir: str) -> DataFr
              .trigger(availableNow=True).start())
     await_caught_up(query)
     schema = "message_id string, message_type string, seen_count int, first_received_at timestamp"
-    if not os.path.exists(table):
+    if not path_exists(spark, table):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(table)
 

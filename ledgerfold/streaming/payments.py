@@ -11,6 +11,7 @@ from ledgerfold import DEFAULT_AS_OF
 from ledgerfold.functions.json_body import get_text, parse_body
 from ledgerfold.sources.sinks import publish_messages
 from ledgerfold.sources.tables import Tables
+from ledgerfold.session import path_exists
 from ledgerfold.streaming.feeds import fresh_state_dir, overwrite_each_batch, read_table_stream, await_caught_up
 
 PROGRESS_SCHEMA = "payment_id string, completed boolean, paid_at timestamp"
@@ -71,7 +72,7 @@ def stream_token_progress(spark: SparkSession, data_dir: str, state_dir: str) ->
              .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
              .trigger(availableNow=True).start())
     await_caught_up(query)
-    if not os.path.exists(table):
+    if not path_exists(spark, table):
         return spark.createDataFrame([], PROGRESS_SCHEMA)
     return spark.read.schema(PROGRESS_SCHEMA).parquet(table)
 
@@ -93,7 +94,7 @@ def run_payment_stream_job(spark: SparkSession, data_dir: str, state_dir: str, a
         os.path.join(state_dir, "unmatched_tokens"))
     released = effective_release(settled, as_of).where("released").select("filing_id")
     published_dir = os.path.join(state_dir, "published")
-    if os.path.exists(published_dir):
+    if path_exists(spark, published_dir):
         released = released.join(spark.read.json(published_dir).select(F.col("payload.filing_id").alias("filing_id")),
                                  "filing_id", "left_anti")
     publish_messages(released, "entity.filing", published_dir)
