@@ -69,3 +69,28 @@ def test_sequence_number_is_consecutive_per_partition(spark):
     for part in "ABC":
         mine = sorted((x.day, x.id, x.seq) for x in out if x.p == part)
         assert [s for _, _, s in mine] == list(range(len(mine)))
+
+
+def test_previous_completed_filing_matches_brute_force_when_ids_and_dates_disagree(spark):
+    import datetime as dt
+
+    from ledgerfold.plans.filings import previous_completed_filing
+    from ledgerfold.sources.tables import schema_of
+
+    rng = random.Random(5)
+    cols = [c.split()[0] for c in schema_of("filings").split(", ")]
+    rows = []
+    base = dt.datetime(1990, 1, 1, tzinfo=dt.timezone.utc)
+    for i in range(1, 400):
+        # Made-up ledger: a late-loaded block of old filings gets high ids.
+        days = rng.randrange(0, 12000) if i > 300 else i * 30 + rng.randrange(0, 20)
+        rec = {"id": i, "business_id": rng.choice([1, 1, 1, 2]), "status": rng.choice(["COMPLETED", "COMPLETED", "PAID"]),
+               "effective_date": base + dt.timedelta(days=days)}
+        rows.append(tuple(rec.get(c) for c in cols))
+    f = spark.createDataFrame(rows, schema_of("filings"))
+    got = {r.filing_id: r.previous_filing_id for r in previous_completed_filing(f).collect()}
+    recs = [dict(zip(cols, r)) for r in rows]
+    for r in recs:
+        cands = [(c["effective_date"], c["id"]) for c in recs if c["business_id"] == r["business_id"]
+                 and c["status"] == "COMPLETED" and c["id"] < r["id"] and c["effective_date"] < r["effective_date"]]
+        assert got[r["id"]] == (max(cands)[1] if cands else None), r["id"]
