@@ -218,12 +218,13 @@ def filing_headers(filings: DataFrame) -> DataFrame:
                     .alias("corrected_filing_id")))
 
 
-def correction_chains(filings: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def correction_chains(filings: DataFrame) -> DataFrame:
     """Walk parent links from each corrected filing to the last correction of its chain.
 
     Each round advances every unfinished walk by one link with one join, so
     the number of rounds is the longest chain, not the number of filings.
-    Lineage is cut with ``checkpoint()`` every few rounds.
+    Each round is checkpointed to the shared folder, which cuts lineage and
+    lets a lost executor's work be read back instead of recomputed.
     """
     spark = filings.sparkSession
     ensure_checkpoint_dir(spark)
@@ -233,7 +234,6 @@ def correction_chains(filings: DataFrame, checkpoint_every: int = 4) -> DataFram
         F.col("id").alias("filing_id"), F.col("id").alias("cur"), F.array(F.col("id")).alias("path"),
         F.lit(0).alias("depth"), F.lit(False).alias("done"), F.lit(False).alias("cyclic"))
     finished = None
-    rounds = 0
     while True:
         step = (state.join(links, "cur", "left").join(ids, "next", "left")
                 .withColumn("revisit", F.coalesce(F.array_contains("path", F.col("next")), F.lit(False))))
@@ -244,11 +244,7 @@ def correction_chains(filings: DataFrame, checkpoint_every: int = 4) -> DataFram
             F.when(stop, F.col("path")).otherwise(F.concat("path", F.array("next"))).alias("path"),
             F.when(stop, F.col("depth")).otherwise(F.col("depth") + 1).alias("depth"),
             stop.alias("done"), F.col("revisit").alias("cyclic"))
-        rounds += 1
-        if rounds % checkpoint_every == 0:
-            step = step.checkpoint()
-        else:
-            step = step.cache()
+        step = step.checkpoint()
         done_now = step.where("done")
         finished = done_now if finished is None else finished.unionByName(done_now)
         state = step.where(~F.col("done"))
