@@ -402,3 +402,71 @@ SELECT id AS filing_id, CAST(row_number() OVER (PARTITION BY id ORDER BY i) - 1
        THEN json_extract_string(j, '$.filing.header.name') END AS header_name
 FROM s
 """
+
+
+def _duck_str(path: str) -> str:
+    return f"CASE WHEN json_type(j, '{path}') = 'VARCHAR' THEN json_extract_string(j, '{path}') END"
+
+
+def _duck_date(path: str) -> str:
+    s = _duck_str(path)
+    return f"CASE WHEN regexp_matches({s}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') THEN TRY_CAST({s} AS DATE) END"
+
+
+def _duck_ts(path: str) -> str:
+    return f"TRY_CAST({_duck_str(path)} AS TIMESTAMPTZ)"
+
+
+def _duck_text(path: str) -> str:
+    return (f"CASE WHEN json_type(j, '{path}') NOT IN ('OBJECT', 'ARRAY', 'NULL') "
+            f"THEN json_extract_string(j, '{path}') END")
+
+
+EXTRACT_FILING_FIELDS_SQL = f"""
+WITH f AS (SELECT id, CASE WHEN json_valid(filing_json) THEN filing_json END AS j FROM filings)
+SELECT id AS filing_id, {_duck_str('$.filing.header.name')} AS header_name,
+  {_duck_date('$.filing.header.date')} AS header_date,
+  {_duck_ts('$.filing.header.effectiveDate')} AS header_effective,
+  {_duck_str('$.filing.business.legalType')} AS legal_type,
+  {_duck_date('$.filing.annualReport.annualReportDate')} AS ar_date,
+  {_duck_date('$.filing.annualReport.annualGeneralMeetingDate')} AS agm_date,
+  CASE WHEN json_type(j, '$.filing.correction.correctedFilingId') IN ('BIGINT', 'UBIGINT')
+       THEN CAST(json_extract(j, '$.filing.correction.correctedFilingId') AS BIGINT) END AS corrected_filing_id,
+  CASE WHEN json_type(j, '$.filing.header.legacyIds') = 'ARRAY'
+        AND NOT EXISTS (SELECT 1 FROM unnest(json_extract(j, '$.filing.header.legacyIds[*]')) AS t(x)
+                        WHERE json_type(x) NOT IN ('BIGINT', 'UBIGINT'))
+       THEN CAST(json_extract(j, '$.filing.header.legacyIds') AS BIGINT[]) END AS legacy_ids
+FROM f
+"""
+
+RESOLVE_EFFECTIVE_DATES_SQL = f"""
+WITH f AS (SELECT f.*, CASE WHEN json_valid(f.filing_json) THEN f.filing_json END AS j, b.legal_type
+           FROM filings f LEFT JOIN businesses b ON b.id = f.business_id),
+h AS (SELECT *, {_duck_str('$.filing.header.name')} AS hn, {_duck_ts('$.filing.header.effectiveDate')} AS he,
+        {_duck_ts('$.filing.header.futureEffectiveDate')} AS hf FROM f),
+e AS (SELECT *, CASE WHEN hn IN ('incorporationApplication', 'registration') AND hf IS NOT NULL THEN hf
+                     WHEN hn = 'changeOfAddress' AND coalesce(legal_type <> 'CP', true)
+                     THEN timezone('America/Vancouver',
+                                   CAST(CAST(timezone('America/Vancouver', filing_date) AS DATE) + 1 AS TIMESTAMP))
+                     ELSE coalesce(he, filing_date) END AS e0 FROM h),
+r AS (SELECT id, payment_completion_date AS p,
+        CASE WHEN status = 'COMPLETED' AND (e0 IS NULL OR payment_completion_date > e0) THEN payment_completion_date
+             ELSE e0 END AS eff FROM e)
+SELECT id AS filing_id, eff AS effective_date, coalesce(eff > p, false) AS future_effective FROM r
+"""
+
+CLASSIFY_HISTORIC_FILINGS_SQL = f"""
+WITH e AS (SELECT business_id, min(filing_date) AS d, min(transaction_id) AS t FROM filings
+           WHERE status = 'EPOCH' GROUP BY business_id HAVING count(*) = 1),
+f AS (SELECT id, business_id, filing_json AS j FROM filings WHERE json_valid(filing_json)),
+c AS (SELECT f.id, e.t,
+        coalesce(CAST({_duck_date('$.filing.header.date')} AS TIMESTAMPTZ) < e.d, false) AS before_epoch,
+        coalesce({_duck_text('$.filing.header.source')} = 'LEGACY'
+                 AND {_duck_text('$.filing.header.date')} < '2019-03-08', false) AS historical_legacy,
+        coalesce(json_type(j, '$.filing.header.legacyIds') = 'ARRAY'
+                 AND json_array_length(j, '$.filing.header.legacyIds') > 0, false) AS has_ids
+      FROM f LEFT JOIN e ON e.business_id = f.business_id)
+SELECT id AS filing_id, before_epoch, historical_legacy, before_epoch OR historical_legacy AS skips_validation,
+  CASE WHEN before_epoch AND has_ids THEN t END AS epoch_transaction_id
+FROM c
+"""

@@ -239,3 +239,11 @@ p AS (SELECT identifier AS cooperative_number, legal_name AS cooperative_name, c
 SELECT * FROM p
 UNION ALL SELECT 'SUM', NULL, CAST(sum(filings_completed) AS BIGINT), NULL FROM p
 """
+
+
+COOP_MONTHLY_STATISTICS_SQL = f"""
+SELECT 'created' AS section, CAST(year AS VARCHAR) AS label, business_count AS value FROM ({FORMATIONS_BY_YEAR_SQL})
+UNION ALL SELECT 'dissolved', CAST(year AS VARCHAR), business_count FROM ({DISSOLUTIONS_BY_YEAR_SQL})
+UNION ALL SELECT 'directors', bucket, business_count FROM ({BOARD_SIZE_DISTRIBUTION_SQL})
+UNION ALL SELECT 'non_bc_directors', '', link_count FROM ({OUT_OF_PROVINCE_DIRECTORS_SQL})
+"""
