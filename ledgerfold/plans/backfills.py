@@ -154,3 +154,23 @@ JOIN (SELECT DISTINCT id, transaction_id, last_ar_year FROM business_versions) v
   ON v.id = f.business_id AND v.transaction_id = f.transaction_id
 WHERE f.source = 'NATIVE'
 """
+
+
+BACKFILL_ALTERATION_META_SQL = """
+WITH f AS (SELECT id, filing_json AS j FROM filings
+           WHERE filing_type = 'alteration' AND status = 'COMPLETED' AND json_valid(filing_json)),
+v AS (SELECT id,
+        CASE WHEN json_type(j, '$.filing.business.legalType') = 'VARCHAR' THEN json_extract_string(j, '$.filing.business.legalType') END AS ft,
+        CASE WHEN json_type(j, '$.filing.alteration.business.legalType') = 'VARCHAR' THEN json_extract_string(j, '$.filing.alteration.business.legalType') END AS tt,
+        coalesce(json_type(j, '$.filing.alteration.nameRequest') = 'OBJECT', false) AS has_nr,
+        CASE WHEN json_type(j, '$.filing.business.legalName') = 'VARCHAR' THEN json_extract_string(j, '$.filing.business.legalName') END AS fn,
+        coalesce(CASE WHEN json_type(j, '$.filing.alteration.nameRequest.legalName') = 'VARCHAR' THEN json_extract_string(j, '$.filing.alteration.nameRequest.legalName') END,
+                 substr(CASE WHEN json_type(j, '$.filing.business.identifier') = 'VARCHAR' THEN json_extract_string(j, '$.filing.business.identifier') END, 3) || ' B.C. LTD.') AS tn
+      FROM f)
+SELECT id AS filing_id, ['alteration'] AS legal_filings,
+  CASE WHEN coalesce(ft, '') <> '' AND coalesce(tt, '') <> '' THEN ft END AS from_legal_type,
+  CASE WHEN coalesce(ft, '') <> '' AND coalesce(tt, '') <> '' THEN tt END AS to_legal_type,
+  CASE WHEN has_nr AND fn IS DISTINCT FROM tn THEN fn END AS from_legal_name,
+  CASE WHEN has_nr AND fn IS DISTINCT FROM tn THEN tn END AS to_legal_name
+FROM v
+"""

@@ -470,3 +470,20 @@ SELECT id AS filing_id, before_epoch, historical_legacy, before_epoch OR histori
   CASE WHEN before_epoch AND has_ids THEN t END AS epoch_transaction_id
 FROM c
 """
+
+
+CORRECTION_CHAINS_SQL = """
+WITH RECURSIVE w(start, cur, depth, path, cyclic, done) AS (
+  SELECT id, id, 0, [id], false, false FROM filings WHERE parent_filing_id IS NOT NULL
+  UNION ALL
+  SELECT w.start,
+    CASE WHEN n.nxt IS NULL OR e.id IS NULL OR list_contains(w.path, n.nxt) THEN w.cur ELSE n.nxt END,
+    CASE WHEN n.nxt IS NULL OR e.id IS NULL OR list_contains(w.path, n.nxt) THEN w.depth ELSE w.depth + 1 END,
+    list_append(w.path, n.nxt),
+    coalesce(list_contains(w.path, n.nxt), false),
+    n.nxt IS NULL OR e.id IS NULL OR list_contains(w.path, n.nxt)
+  FROM w JOIN (SELECT id, parent_filing_id AS nxt FROM filings) n ON n.id = w.cur
+  LEFT JOIN (SELECT DISTINCT id FROM filings) e ON e.id = n.nxt
+  WHERE NOT w.done)
+SELECT start AS filing_id, cur AS final_filing_id, CAST(depth AS INTEGER) AS depth, cyclic FROM w WHERE done
+"""
