@@ -101,3 +101,16 @@ SELECT message_id, min(json_extract_string(payload, '$.email.type')) AS message_
   min(received_at) AS first_received_at, true AS processable
 FROM m GROUP BY message_id
 """
+
+
+def run_message_tracker_job(spark: SparkSession, data_dir: str, state_dir: str,
+                            failures: DataFrame | None = None) -> DataFrame:
+    """Catch up the e-mail stream and write the tracker (status, attempts, last error) under ``state_dir``.
+
+    Rerunning after a stop resumes from the checkpoint; the tracker table is
+    rewritten from the stream's complete state, so no message is counted twice.
+    """
+    tracked = stream_tracker(spark, data_dir, state_dir)
+    table = tracker_table(tracked, failures)
+    table.write.mode("overwrite").parquet(os.path.join(state_dir, "tracker_status"))
+    return spark.read.parquet(os.path.join(state_dir, "tracker_status"))

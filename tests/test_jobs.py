@@ -84,3 +84,14 @@ def test_import_twice_gives_the_same_table(spark, sf_dir):
     cols = snapshots.IMPORT_COLUMNS
     assert _rows(once, *cols) == _rows(twice, *cols)
     assert once.count() == once.select("id").distinct().count()
+
+
+def test_message_tracker_records_status_and_cuts_errors(spark, sf_dir, tmp_path):
+    t = Tables(spark, sf_dir)
+    some = messages.track_messages(messages.email_messages(t.queue_messages)).limit(3).select(
+        "message_id", F.lit("x" * 1500).alias("error"))
+    out = messages.run_message_tracker_job(spark, sf_dir, str(tmp_path / "tracker"), some)
+    failed = out.where(F.col("status") == "FAILED")
+    assert failed.count() == 3
+    assert failed.agg(F.max(F.length("last_error"))).first()[0] == messages.LAST_ERROR_LIMIT
+    assert out.where(F.col("attempts") < 1).count() == 0
