@@ -1,7 +1,6 @@
 """Structured Streaming jobs over the message feed and the filing ledger.
 
-The reference workers handle one message at a time; here each feed is a
-stream whose per-key state is an order-insensitive aggregate (``max``,
+Each message feed is a stream whose per-key state is an order-insensitive aggregate (``max``,
 ``min``, distinct rows), so redeliveries, duplicates and late arrivals never
 change a result and no watermark has to drop data. Sinks are idempotent
 ``foreachBatch`` writes under a checkpoint, so a restarted query resumes
