@@ -42,14 +42,14 @@ def shared_lines(lines: DataFrame, least_sites: int) -> DataFrame:
 
 
 def without_shared_lines(
-    docs: DataFrame, site: str = "source", least_sites: int = LEAST_SITES, least_characters: int = LEAST_CHARACTERS, removed: str | None = None
+    docs: DataFrame, site: str = "source", least_sites: int = LEAST_SITES, least_characters: int = LEAST_CHARACTERS, removed: str | None = None, keep_emptied: bool = True
 ) -> DataFrame:
     """``docs`` with shared lines taken out of ``text``, all other columns and rows as they are.
 
     A shared line stays in the first row that has it, so nothing vanishes from the
     collection. Rows without a site count for no site. Null texts stay null; a text
-    of shared lines only becomes empty. ``removed`` names a column for the number of
-    lines taken out.
+    of shared lines only becomes empty or, without ``keep_emptied``, its row goes.
+    ``removed`` names a column for the number of lines taken out.
     """
     key, bad = free_name(docs, "row"), free_name(docs, "shared")
     keyed = docs.withColumn(key, F.monotonically_increasing_id())
@@ -64,6 +64,8 @@ def without_shared_lines(
     columns = [F.when(F.col(bad).isNull(), F.col("text")).otherwise(F.array_join(after, "\n")).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
     if removed:
         columns.append(F.when(F.col(bad).isNull(), 0).otherwise(F.size(before) - F.size(after)).alias(removed))
+    if not keep_emptied:
+        joined = joined.where(F.col(bad).isNull() | F.exists(after, lambda line: F.trim(line) != ""))
     return joined.select(columns)
 
 
