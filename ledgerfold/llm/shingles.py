@@ -82,10 +82,8 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             if b - a >= size:
                 yield np.unique(total[a : b - size + 1])
             else:
-                whole = _U(0)
-                for w in words[a:b]:
-                    whole = np.multiply(whole, _STEP, dtype=_U) + w
-                yield mix(np.array([whole + _U(b - a)], _U)) if b > a else np.zeros(0, _U)
+                whole = (words[a:b] * _powers[0][: b - a]).sum(keepdims=True) + _U(b - a)
+                yield mix(whole) if b > a else np.zeros(0, _U)
 
 
 def slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
