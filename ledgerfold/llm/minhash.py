@@ -92,18 +92,21 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return both.where(linked("text_a", "text_b")).select("a", "b")
 
 
-def links_left(members: DataFrame, size: int, percent: int) -> DataFrame:
+def links_left(members: DataFrame, prints: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) between components that share a bucket.
 
-    ``members`` has bucket, row, component, sketch and text. A bucket is compared in
+    ``members`` has bucket, row and component, without the buckets' centres, as all
+    have been compared with those; ``prints`` has row and sketch, ``texts`` row and
+    text. Only buckets with several components are looked at. One is compared in
     blocks of about a thousand rows against each other, so no task holds a large
     one. Inside a block, sketches rule out most pairs; a component that has been
     linked is not compared again.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("rows"), F.min("component").alias("low"), F.max("component").alias("high"))
-    sizes = kept(sizes.where("low != high").select("bucket", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int").alias("blocks")), "split-buckets")
+    sizes = sizes.where("low != high").select("bucket", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int").alias("blocks"))
+    members = kept(members.join(sizes, "bucket"), "split-buckets").join(prints, "row").join(texts, "row")
     own = F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")
-    dealt = members.join(sizes, "bucket").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
     least = (percent / 100 - SLACK) * BANDS * ROWS
 
@@ -150,9 +153,8 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = L
     pairs = members.where("row != centre").select(F.col("row").alias("a"), F.col("centre").alias("b")).distinct()
     links = kept(confirmed(pairs, texts, size, percent), "links")
     found = kept(components(links), "components").withColumnRenamed("node", "row")
-    apart = members.select("bucket", "row").join(found, "row", "left").withColumn("component", F.coalesce("component", "row"))
-    apart = apart.join(sets.select("row", "sketch"), "row").join(texts, "row")
-    more = kept(links_left(apart, size, percent), "more-links")
+    apart = members.where("row != centre").select("bucket", "row").join(found, "row", "left").withColumn("component", F.coalesce("component", "row"))
+    more = kept(links_left(apart, sets.select("row", "sketch"), texts, size, percent), "more-links")
     if not more.isEmpty():
         joined = found.where("row != component").select(F.col("row").alias("a"), F.col("component").alias("b"))
         found = kept(components(joined.union(more)), "components").withColumnRenamed("node", "row")
