@@ -11,7 +11,6 @@ import heapq
 import json
 import os
 import unicodedata
-from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -34,28 +33,24 @@ def byte_letters() -> list[str]:
 
 def merged(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
     """``symbols`` after every possible merge, lowest rank first and leftmost among equals."""
-    n = len(symbols)
+    n, found = len(symbols), merges.get
     following, preceding = list(range(1, n + 1)), list(range(-1, n - 1))
-    queue: list[tuple[int, int, int, int, int]] = []
-
-    def offer(i: int, j: int) -> None:
-        if found := merges.get((symbols[i], symbols[j])):
-            heapq.heappush(queue, (found[0], i, symbols[i], symbols[j], found[1]))
-
-    for i in range(n - 1):
-        offer(i, i + 1)
+    queue = [(m[0], i, *pair, m[1]) for i, pair in enumerate(zip(symbols, symbols[1:])) if (m := found(pair))]
+    heapq.heapify(queue)
     while queue:
         _, i, left, right, joined = heapq.heappop(queue)
         j = following[i]
         if symbols[i] != left or j == n or symbols[j] != right:
             continue  # stale: one side has merged since
         symbols[i], symbols[j] = joined, -1
-        k = following[i] = following[j]
+        k, h = following[j], preceding[i]
+        following[i] = k
         if k < n:
             preceding[k] = i
-            offer(i, k)
-        if preceding[i] >= 0:
-            offer(preceding[i], i)
+            if m := found((joined, symbols[k])):
+                heapq.heappush(queue, (m[0], i, joined, symbols[k], m[1]))
+        if h >= 0 and (m := found((symbols[h], joined))):
+            heapq.heappush(queue, (m[0], h, symbols[h], joined, m[1]))
     return [s for s in symbols if s >= 0]
 
 
@@ -78,7 +73,8 @@ class WordCodec:
         self.inner = [vocabulary[x] for x in letters]
         self.last = [vocabulary[x + suffix] for x in letters]
         self.added = {t["content"]: t["id"] for t in parts["added_tokens"]}
-        self.strings = {i: s for s, i in [*vocabulary.items(), *self.added.items()]}
+        names = {i: s for s, i in [*vocabulary.items(), *self.added.items()]}
+        self.strings = np.array([names.get(i, "") for i in range(max(names) + 1)], object)
         self.special = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
         split = next(p for p in parts["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.words = regex.compile(split["pattern"]["Regex"])
@@ -96,8 +92,10 @@ class WordCodec:
         return ids
 
     def _plain(self, text: str) -> list[int]:
-        text = unicodedata.normalize("NFC", text)
-        lower = text.lower() if text.isascii() else "".join(map(str.lower, text))  # each letter for itself
+        if text.isascii():
+            lower = text.lower()
+        else:
+            lower = "".join(map(str.lower, unicodedata.normalize("NFC", text)))  # each letter for itself
         return [i for word in self.words.findall(lower) for i in self._word(word)]
 
     def _chunk(self, chunk: str) -> bytes:
@@ -120,8 +118,8 @@ class WordCodec:
             out.append(ids)
         return b"".join(out)
 
-    def decode(self, ids: Iterable[int]) -> str:
-        return " ".join(map(self.strings.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> str:
+        return " ".join(self.strings[ids])
 
 
 def codec(description: str) -> WordCodec:
@@ -160,8 +158,8 @@ def decode_ids(encoded: DataFrame, description: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
-        own = codec(shared.value)
-        return pa.array([own.decode(x.values.to_pylist()) for x in ids], pa.string())
+        own, values, bounds = codec(shared.value), ids.values.to_numpy(), ids.offsets.to_numpy()
+        return pa.array([own.decode(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.string())
 
     return encoded.select("doc_id", "ids", decoded("ids").alias("decoded"))
 
