@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def is_blank(c: Column) -> Column:
     """NULL, empty or only white space."""
-    return F.coalesce(F.trim(c) == "", F.lit(True))
+    return F.coalesce(c.rlike(r"^\s*$"), F.lit(True))
 
 
 def person_key(first: Column, middle: Column, last: Column) -> Column:

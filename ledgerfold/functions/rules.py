@@ -169,7 +169,7 @@ ALLOWED_FILINGS = (
 )
 
 # Submitter roles that act as staff.
-STAFF_SUBMITTER_ROLES = ("staff", "system", "colin")
+STAFF_SUBMITTER_ROLES = ("staff", "system")
 
 
 def allowed_filing_table(spark: SparkSession) -> DataFrame:

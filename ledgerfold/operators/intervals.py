@@ -30,13 +30,13 @@ from pyspark.sql import functions as F
 BLOCK = "__blk"
 
 
-# Microseconds from 1800-01-01 to the Unix epoch: time positions start at 1800 so they are never negative.
-_EPOCH_OFFSET_MICROS = 5364662400 * 1_000_000
-TIME_LEVELS = 54
+# Microseconds from 0001-01-01 to the Unix epoch: positions start with the first timestamp, so they are never negative.
+_EPOCH_OFFSET_MICROS = 62135596800 * 1_000_000
+TIME_LEVELS = 59
 
 
 def time_position(ts: Column) -> Column:
-    """Non-negative microsecond position of a timestamp (valid from 1800 to 2370)."""
+    """Non-negative microsecond position of a timestamp (any from year 1 to 9999)."""
     return F.unix_micros(ts) + F.lit(_EPOCH_OFFSET_MICROS)
 
 

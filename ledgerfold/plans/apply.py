@@ -42,15 +42,15 @@ def completed_bodies(filings: DataFrame, *sections: str) -> DataFrame:
 
 
 def numbered_name(identifier: Column) -> Column:
-    """The name a company gets without a requested name: its digits followed by ' F.col(V).C. LTD.'."""
-    return F.concat(identifier.substr(F.lit(3), F.length(identifier)), F.lit(" F.col(V).C. LTD."))
+    """The name a company gets without a requested name: its digits followed by ' B.C. LTD.'."""
+    return F.concat(identifier.substr(F.lit(3), F.length(identifier)), F.lit(" B.C. LTD."))
 
 
 def apply_incorporations(filings: DataFrame) -> DataFrame:
-    """The new business each completed incorporation creates, with its offices, parties,
+    """The new business each completed incorporation (not its corrections) creates, with its offices, parties,
     share classes, name translations and cooperative documents."""
     s = "$.filing.incorporationApplication"
-    f = completed_bodies(filings, "incorporationApplication")
+    f = completed_bodies(filings.where("filing_type != 'correction'"), "incorporationApplication")
     identifier = get_str(F.col(V), "$.filing.business.identifier")
     docs = F.array_compact(F.array(
         F.when(get_str(F.col(V), f"{s}.cooperative.rulesFileKey").isNotNull(), F.lit("coop_rules")),
@@ -68,9 +68,9 @@ def apply_incorporations(filings: DataFrame) -> DataFrame:
 
 
 def apply_registrations(filings: DataFrame, naics: DataFrame) -> DataFrame:
-    """The firm each completed registration creates, founded on its start date, with its industry class."""
+    """The firm each completed registration (not its corrections) creates, founded on its start date, with its industry class."""
     s = "$.filing.registration"
-    f = completed_bodies(filings, "registration")
+    f = completed_bodies(filings.where("filing_type != 'correction'"), "registration")
     classes = (naics.where(F.col("level") == 5).groupBy("code")
                .agg(F.min_by("naics_key", F.struct("year", "version")).alias("naics_key")))
     out = f.select(
@@ -399,16 +399,17 @@ REPLAYED_FIELDS = ("legal_name", "legal_type", "state", "founding_date", "dissol
 
 
 def replay_ledger(filings: DataFrame, levels: int | None = None) -> DataFrame:
-    """Business versions rebuilt by applying every completed filing in ledger order.
+    """Business versions rebuilt by applying every completed filing in ledger order,
+    those without an effective date first.
 
     Filings are numbered per business in ledger order with bucketed offsets;
     each field's value after a filing is the last value written at or before
     it, found for all fields at once with one dyadic prefix maximum; the
     version closes at the next filing's transaction.
     """
-    f = completed_bodies(filings).where(F.col("effective_date").isNotNull())
+    f = completed_bodies(filings)
     changes = _field_changes(f)
-    day = F.to_date("effective_date")
+    day = F.coalesce(F.to_date("effective_date"), F.lit("0001-01-01").cast("date"))
     seq = sequence_number(changes, ["business_id"], day, [F.col("effective_date"), F.col("filing_id")], "ledger_index")
     # The longest ledger bounds every ledger index; counting needs no body parsing.
     levels = levels or levels_for(filings.where(F.col("status") == "COMPLETED").groupBy("business_id").count()

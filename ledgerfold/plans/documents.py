@@ -279,13 +279,13 @@ EMAIL_KINDS = {
 
 def notification_outbox(queue_messages: DataFrame, filings: DataFrame, businesses: DataFrame, parties: DataFrame,
                         party_role_versions: DataFrame) -> DataFrame:
-    """Route each e-mail event to a notice kind, subject and distinct recipients; completed annual
+    """Route each e-mail event, about a filing or a business, to a notice kind, subject and distinct recipients; completed annual
     reports send nothing."""
     v = parse_body("payload")
     msgs = (queue_messages.where(F.col("subject") == "entity.email").dropDuplicates(["message_id"])
             .select("message_id", get_str(v, "$.email.type").alias("etype"), get_str(v, "$.email.option").alias("option"),
-                    get_int(v, "$.email.filingId").alias("filing_id"))
-            .where(F.col("filing_id").isNotNull() & F.col("etype").isNotNull()))
+                    get_int(v, "$.email.filingId").alias("filing_id"), get_int(v, "$.email.businessId").alias("named_id"))
+            .where(F.coalesce("filing_id", "named_id").isNotNull() & F.col("etype").isNotNull()))
     kinds = F.create_map(*[x for k, val in EMAIL_KINDS.items() for x in (F.lit(k), F.lit(val))])
     msgs = msgs.where(~((F.col("etype") == "annualReport") & (F.col("option") == "COMPLETED")))
     f = filings.select(F.col("id").alias("filing_id"), "business_id",
@@ -305,7 +305,8 @@ def notification_outbox(queue_messages: DataFrame, filings: DataFrame, businesse
         F.when(F.col("legal_type").isin("SP", "GP") | (F.col("etype") == "dissolution"),
                F.coalesce("owners", F.array().cast("array<string>"))).otherwise(F.array().cast("array<string>"))),
         lambda e: e.isNotNull() & (F.trim(e) != "")))
-    return (msgs.join(f, "filing_id", "left").join(b, "business_id", "left")
+    about = msgs.join(f, "filing_id", "left").withColumn("business_id", F.coalesce("business_id", "named_id"))
+    return (about.join(b, "business_id", "left")
             .join(completing, "filing_id", "left").join(owners, "business_id", "left")
             .select("message_id", "filing_id", kind.alias("kind"), subject.alias("subject"), recipients.alias("recipients")))
 

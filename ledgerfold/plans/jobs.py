@@ -17,7 +17,7 @@ from ledgerfold.functions.rules import fee_code_table
 from ledgerfold.operators.versions import current
 from ledgerfold.plans import deadlines, filings, legacy, migration, quality, reports, snapshots, temporal
 from ledgerfold.session import path_exists
-from ledgerfold.sources.sinks import publish_messages, write_snapshot, write_titled_csv
+from ledgerfold.sources.sinks import publish_once, write_snapshot, write_titled_csv
 from ledgerfold.sources.tables import Tables
 
 CURSOR_SCHEMA = "cursor bigint"
@@ -34,7 +34,7 @@ def run_ar_reminder_job(spark: SparkSession, data_dir: str, out_dir: str, run_da
             .select(F.lit("annualReport").alias("type"), F.lit("reminder").alias("option"),
                     F.col("business_id").alias("businessId"), F.col("ar_year").alias("arYear"),
                     F.col("ar_fee").alias("arFee")))
-    publish_messages(msgs, "entity.email", os.path.join(out_dir, f"ar_reminders_{run_date}"))
+    publish_once(msgs, "entity.email", os.path.join(out_dir, f"ar_reminders_{run_date}"))
     return due
 
 
@@ -43,7 +43,7 @@ def run_overdue_ar_job(spark: SparkSession, data_dir: str, out_dir: str, as_of:
     overdue = deadlines.overdue_ar(Tables(spark, data_dir).businesses, as_of)
     msgs = overdue.select(F.lit("annualReport").alias("type"), F.lit("outstanding").alias("option"),
                           F.col("business_id").alias("businessId"), F.col("ar_year").alias("arYear"))
-    publish_messages(msgs, "entity.email", os.path.join(out_dir, f"overdue_ar_{as_of[:10]}"))
+    publish_once(msgs, "entity.email", os.path.join(out_dir, f"overdue_ar_{as_of[:10]}"))
     return overdue
 
 
@@ -51,7 +51,7 @@ def run_due_filings_job(spark: SparkSession, data_dir: str, out_dir: str, as_of:
     """Hourly: hand every paid filing whose effective time has arrived to the filer."""
     due = deadlines.due_filings(Tables(spark, data_dir).filings, as_of)
     stamp = as_of.replace(" ", "T").replace(":", "")
-    publish_messages(due.select(F.struct(F.col("filing_id").alias("id")).alias("filing")), "entity.filer",
+    publish_once(due.select(F.struct(F.col("filing_id").alias("id")).alias("filing")), "entity.filer",
                      os.path.join(out_dir, f"due_filings_{stamp}"))
     return due
 

@@ -24,15 +24,15 @@ VERSIONED = {"business_versions", "party_role_versions", "address_versions", "sh
 
 
 def import_snapshot(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Incoming rows replace existing rows with the same id; other existing rows are kept."""
-    inc = incoming.select(*IMPORT_COLUMNS)
-    keep = existing.select(*IMPORT_COLUMNS).join(inc.select("id"), "id", "left_anti")
-    return inc.unionByName(keep)
+    """Incoming rows replace existing rows with the same id; other existing rows are kept, with all columns."""
+    inc = incoming.select(*existing.columns)
+    return inc.unionByName(existing.join(inc.select("id"), "id", "left_anti"))
 
 
 def cooperative_versions_as_incoming(business_versions: DataFrame) -> DataFrame:
     """Current cooperative rows of the version table, shaped as an incoming businesses snapshot."""
-    return current(business_versions).where(F.col("legal_type") == "CP").select(*IMPORT_COLUMNS)
+    return current(business_versions).where(F.col("legal_type") == "CP").drop(
+        "transaction_id", "end_transaction_id", "operation_type")
 
 
 def read_incoming_csv(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -149,7 +149,8 @@ def run_purge_businesses_job(spark: SparkSession, data_dir: str, out_dir: str,
 
 def run_import_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return import_snapshot(t.businesses, cooperative_versions_as_incoming(t.business_versions))
+    merged = import_snapshot(t.businesses, cooperative_versions_as_incoming(t.business_versions))
+    return merged.select(*IMPORT_COLUMNS)
 
 
 def run_export_business_subset(spark: SparkSession, data_dir: str) -> DataFrame:

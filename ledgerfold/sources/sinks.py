@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerfold.session import path_exists
+
 
 def _publish_marker(spark, path: str) -> None:
     spark.createDataFrame([("published",)], "value string").coalesce(1).write.mode("overwrite").text(
@@ -62,3 +64,13 @@ def publish_messages(df: DataFrame, subject: str, path: str) -> str:
     df.select(F.to_json(F.struct(F.lit(subject).alias("subject"), payload)).alias("value")) \
         .write.mode("append").text(path)
     return path
+
+
+def publish_once(df: DataFrame, subject: str, path: str) -> str:
+    """Like ``publish_messages``, for a folder that belongs to one run: a finished run is not published again.
+
+    Spark marks a folder when all its files are in place, so a run that stopped half-way is published in full.
+    """
+    if not path_exists(df.sparkSession, f"{path.rstrip('/')}/_SUCCESS"):
+        publish_messages(df, subject, path)
+    return path

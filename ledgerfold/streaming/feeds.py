@@ -23,13 +23,9 @@ def fresh_state_dir(spark: SparkSession, job: str) -> str:
     return join_path(base, "streams", f"{job}-{uuid.uuid4().hex}")
 
 
-def await_caught_up(query: StreamingQuery, timeout_s: float = 600) -> None:
-    """Wait for an ``availableNow`` query to process everything present and stop."""
-    if not query.awaitTermination(timeout_s):
-        query.stop()
-        raise TimeoutError(f"stream {query.name} did not finish in {timeout_s}s")
-    if query.exception() is not None:
-        raise query.exception()
+def await_caught_up(query: StreamingQuery) -> None:
+    """Wait, however long the backlog takes, for an ``availableNow`` query to process everything present and stop."""
+    query.awaitTermination()
 
 
 def overwrite_each_batch(path: str):

@@ -95,9 +95,9 @@ def run_payment_stream_job(spark: SparkSession, data_dir: str, state_dir: str, a
     released = effective_release(settled, as_of).where("released").select("filing_id")
     published_dir = os.path.join(state_dir, "published")
     if path_exists(spark, published_dir):
-        released = released.join(spark.read.json(published_dir).select(F.col("payload.filing_id").alias("filing_id")),
+        released = released.join(spark.read.json(published_dir).select(F.col("payload.filing.id").alias("filing_id")),
                                  "filing_id", "left_anti")
-    publish_messages(released, "entity.filing", published_dir)
+    publish_messages(released.select(F.struct(F.col("filing_id").alias("id")).alias("filing")), "entity.filer", published_dir)
     return settled
 
 

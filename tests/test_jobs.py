@@ -22,7 +22,7 @@ def test_payment_stream_equals_batch_rule_and_survives_restart(spark, sf_dir, tm
     cols = ("payment_id", "filing_id", "outcome", "release")
     assert _rows(first, *cols) == _rows(again, *cols) == _rows(batch, *cols)
     published = spark.read.json(os.path.join(state, "published"))
-    assert published.count() == published.select("payload.filing_id").distinct().count() > 0
+    assert published.count() == published.select("payload.filing.id").distinct().count() > 0
 
 
 def test_message_tracker_restart_does_not_double_count(spark, sf_dir, tmp_path):
