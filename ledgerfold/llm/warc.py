@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import math
 import re
 import struct
 import uuid
@@ -30,6 +31,7 @@ from ledgerfold.session import ensure_checkpoint_dir, join_path
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 ARCHIVE_BYTES = 1 << 30
 RANGE_BYTES = 4 << 20
+TASK_RANGES = 16
 DATE = "1970-01-01T00:00:00Z"  # for records without a known time of capture
 _UNSAFE = re.compile(r"[\x00-\x20\x7f]")
 
@@ -177,8 +179,10 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
                     data = unpack.unused_data
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
 
-    spread = archives.select("path").mapInArrow(ranges, "path string, start long, end long")
-    return spread.repartition(F.col("path"), F.col("start")).mapInArrow(records, RECORD)
+    spread = kept(archives.select("path").mapInArrow(ranges, "path string, start long, end long"), "archive-ranges")
+    # A fixed number of tasks: the rows are so short that Spark would read all ranges in one.
+    tasks = max(archives.sparkSession.sparkContext.defaultParallelism, math.ceil(spread.count() / TASK_RANGES))
+    return spread.repartition(tasks).mapInArrow(records, RECORD)
 
 
 def with_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
