@@ -114,59 +114,89 @@ def apply_address_changes(filings: DataFrame, address_versions: DataFrame) -> Da
 ACTION_CODES = {"appointed": "APPOINT", "ceased": "CEASE", "nameChanged": "RENAME", "addressChanged": "READDRESS"}
 
 
-def apply_director_changes(filings: DataFrame, party_role_versions: DataFrame, parties: DataFrame,
-                           levels: int | None = None) -> DataFrame:
-    """Director actions of completed director changes, matched to existing parties.
-
-    Native filings state their actions. Legacy filings list the full roster:
-    listed directors already in office are kept, new ones appointed, and
-    directors in office at the filing's transaction but missing from the
-    roster are ceased.
+def members_before(rosters: DataFrame, listed: DataFrame, joined: DataFrame) -> DataFrame:
+    """Who belonged to a business just before each of its rosters: (filing_id, business_id, member).
+
+    A roster names everyone who belongs from then on. So the members before one
+    are those ``listed`` (filing_id, member) by the roster before it and those who
+    ``joined`` (business_id, member, joined_at, left_at) in between and had not left.
+    Rosters (filing_id, business_id, effective_date) are numbered in ledger order;
+    each membership meets only the next roster, never all of its business.
     """
-    f = completed_bodies(filings, "changeOfDirectors").withColumn(
-        "legacy", F.coalesce(get_str(F.col(V), "$.filing.header.source") == "LEGACY", F.lit(False)))
-    d = f.select("id", "business_id", "transaction_id", "legacy",
-                 F.posexplode(get_array(F.col(V), "$.filing.changeOfDirectors.directors")).alias("position", "d"))
-    dv = F.col("d")
-    prev_key = party_name_key(F.coalesce(get_str(dv, "$.officer.prevFirstName"), get_str(dv, "$.officer.firstName")),
-                              F.coalesce(get_str(dv, "$.officer.prevMiddleInitial"),
-                                         get_str(dv, "$.officer.middleInitial")),
-                              F.coalesce(get_str(dv, "$.officer.prevLastName"), get_str(dv, "$.officer.lastName")),
-                              get_str(dv, "$.officer.organizationName"))
-    incoming = d.select(
-        F.col("id").alias("filing_id"), "business_id", "transaction_id", "legacy", F.col("position").cast("int"),
-        F.transform(F.coalesce(get_array(dv, "$.actions"), F.array().cast("array<variant>")),
-                    lambda a: F.try_variant_get(a, "$", "string")).alias("actions"),
-        prev_key.alias("match_key"))
+    events = rosters.select("business_id", F.col("effective_date").alias("at"), "filing_id",
+                            F.lit(None).cast("string").alias("member"), F.lit(None).cast("timestamp").alias("left_at")) \
+        .unionByName(joined.select("business_id", F.col("joined_at").alias("at"), F.lit(None).cast("bigint").alias("filing_id"),
+                                   F.col("member").cast("string"), "left_at"))
+    is_roster = F.col("filing_id").isNotNull()
+    # At equal times the roster comes first: whoever joins by a filing belongs after it.
+    day = F.coalesce(F.unix_date(F.to_date("at")), F.lit(-(1 << 30)))
+    numbered = sequence_number(events, ["business_id"], day, [F.col("at"), (~is_roster), F.col("filing_id")], "n", is_roster)
+    order = numbered.where(is_roster).select("business_id", "n", "filing_id", F.col("at").alias("roster_at"))
+    from_lists = order.join(listed.select("filing_id", F.col("member").cast("string")), "filing_id").select(
+        "business_id", (F.col("n") + 1).alias("n"), "member", F.lit(None).cast("timestamp").alias("left_at"))
+    present = from_lists.unionByName(numbered.where(~is_roster).select("business_id", "n", "member", "left_at"))
+    return (present.join(order, ["business_id", "n"])
+            .where(F.col("left_at").isNull() | (F.col("left_at") >= F.col("roster_at")))
+            .select("filing_id", "business_id", "member").distinct())
+
+
+def apply_director_changes(filings: DataFrame, party_role_versions: DataFrame, parties: DataFrame) -> DataFrame:
+    """Director actions of completed director changes, matched to existing parties by name.
+
+    Most filings state an action for each director. Legacy filings that state
+    none list the full roster: listed directors in office just before it are
+    kept (or ceased, with a cessation date), others are appointed, and directors
+    in office whom the roster leaves out are ceased.
+    """
+    f = completed_bodies(filings, "changeOfDirectors")
+    directors = F.coalesce(get_array(F.col(V), "$.filing.changeOfDirectors.directors"), F.array().cast("array<variant>"))
+
+    def stated(d: Column) -> Column:
+        return F.transform(F.coalesce(get_array(d, "$.actions"), F.array().cast("array<variant>")),
+                           lambda a: F.try_variant_get(a, "$", "string"))
+
+    def name_key(d: Column) -> Column:
+        return party_name_key(*[F.coalesce(get_str(d, f"$.officer.prev{n}"), get_str(d, f"$.officer.{n[0].lower()}{n[1:]}"))
+                                for n in ("FirstName", "MiddleInitial", "LastName")], get_str(d, "$.officer.organizationName"))
+
+    read = f.select(
+        F.col("id").alias("filing_id"), "business_id", "effective_date",
+        F.coalesce(get_str(F.col(V), "$.filing.header.source") == "LEGACY", F.lit(False)).alias("legacy"),
+        F.transform(directors, lambda d: F.struct(
+            name_key(d).alias("name_key"), stated(d).alias("actions"),
+            get_str(d, "$.cessationDate").isNotNull().alias("leaves"))).alias("directors"))
+    is_roster = F.col("legacy") & (F.size("directors") > 0) & F.forall("directors", lambda d: F.size(d["actions"]) == 0)
+    elements = read.withColumn("is_roster", is_roster).select(
+        "filing_id", "business_id", "is_roster", F.posexplode("directors").alias("position", "d")).select(
+        "filing_id", "business_id", "is_roster", "position", "d.*")
+
     p = parties.select(F.col("id").alias("party_id"),
                        party_name_key(F.col("first_name"), F.col("middle_initial"), F.col("last_name"),
-                                      F.col("organization_name")).alias("match_key"))
-    directors = (current(party_role_versions).where((F.col("role") == "director") & F.col("business_id").isNotNull())
-                 .select("business_id", "party_id", F.col("id").alias("role_id")).join(p, "party_id"))
-    by_key = directors.groupBy("business_id", "match_key").agg(F.min_by("party_id", "role_id").alias("party_id"))
-    matched = incoming.join(by_key, ["business_id", "match_key"], "left")
+                                      F.col("organization_name")).alias("name_key"))
+    roles = (current(party_role_versions).where((F.col("role") == "director") & F.col("business_id").isNotNull())
+             .select("business_id", "party_id", F.col("id").alias("role_id"), "appointment_date", "cessation_date")
+             .join(p, "party_id"))
     code = F.create_map(*[x for k, val in ACTION_CODES.items() for x in (F.lit(k), F.lit(val))])
-    native = (matched.where(~F.col("legacy"))
-              .select("filing_id", "business_id", "position", "party_id", "match_key",
-                      F.explode(F.transform("actions", lambda a: F.coalesce(F.try_element_at(code, a), F.upper(a))))
-                      .alias("action")))
-    roster = matched.where(F.col("legacy")).select(
-        "filing_id", "business_id", "position", "party_id", "match_key",
-        F.when(F.col("party_id").isNotNull(), "KEEP").otherwise("APPOINT").alias("action"))
-    probes = f.where(F.col("legacy") & F.col("transaction_id").isNotNull()).select(
-        F.col("id").alias("filing_id"), "business_id", F.col("transaction_id").alias("T"))
-    roles = (party_role_versions.where((F.col("role") == "director") & F.col("business_id").isNotNull()
-                                       & F.col("cessation_date").isNull())
-             .select("business_id", "party_id", "transaction_id", "end_transaction_id", "operation_type"))
-    levels = levels or txn_levels((filings, "transaction_id"), (party_role_versions, "transaction_id"))
-    in_office = visible_at(probes, roles, ["business_id"], "T", levels).select("filing_id", "business_id", "party_id") \
-        .distinct()
-    listed = roster.where(F.col("party_id").isNotNull()).select("filing_id", "party_id")
-    ceased = (in_office.join(listed, ["filing_id", "party_id"], "left_anti").join(p, "party_id", "left")
-              .select("filing_id", "business_id", F.lit(None).cast("int").alias("position"), "party_id", "match_key",
-                      F.lit("CEASE").alias("action")))
-    return native.unionByName(roster).unionByName(ceased).select(
-        "filing_id", "business_id", "position", "party_id", F.col("match_key").alias("name_key"), "action")
+    native = elements.where(~F.col("is_roster")).select(
+        "filing_id", "business_id", "position", "name_key",
+        F.explode(F.transform("actions", lambda a: F.coalesce(F.try_element_at(code, a), F.upper(a)))).alias("action"))
+
+    rosters = read.where(is_roster).select("filing_id", "business_id", "effective_date")
+    named = elements.where(F.col("is_roster"))
+    before = members_before(
+        rosters, named.where(~F.col("leaves")).select("filing_id", F.col("name_key").alias("member")),
+        roles.select("business_id", F.col("name_key").alias("member"), F.col("appointment_date").alias("joined_at"),
+                     F.col("cessation_date").alias("left_at"))
+        .join(rosters.select("business_id").distinct(), "business_id", "left_semi")
+    ).select("filing_id", "business_id", F.col("member").alias("name_key"))
+    listed = named.join(before.select("filing_id", "name_key", F.lit(True).alias("known")), ["filing_id", "name_key"], "left") \
+        .select("filing_id", "business_id", "position", "name_key",
+                F.when(F.col("known").isNull(), "APPOINT").when(F.col("leaves"), "CEASE").otherwise("KEEP").alias("action"))
+    left_out = before.join(named, ["filing_id", "name_key"], "left_anti").select(
+        "filing_id", "business_id", F.lit(None).cast("int").alias("position"), "name_key", F.lit("CEASE").alias("action"))
+    by_key = roles.groupBy("business_id", "name_key").agg(F.min_by("party_id", "role_id").alias("party_id"))
+    return native.unionByName(listed).unionByName(left_out).join(by_key, ["business_id", "name_key"], "left").select(
+        "filing_id", "business_id", "position", "party_id", "name_key", "action")
 
 
 def apply_alterations(filings: DataFrame, business_versions: DataFrame, levels: int | None = None) -> DataFrame:
@@ -198,12 +228,13 @@ def apply_alterations(filings: DataFrame, business_versions: DataFrame, levels:
 def apply_registration_changes(filings: DataFrame, party_role_versions: DataFrame) -> DataFrame:
     """Changes of registration: name, industry code, business office and parties.
 
-    Parties listed with an integer id update that party, others are created,
-    and current parties of the firm that the filing omits are ceased.
+    Parties listed with the id of one of the firm's parties update that party,
+    others are created, and parties who belonged to the firm just before the
+    filing and whom its list omits are ceased. A filing without a list ceases nobody.
     """
     s = "$.filing.changeOfRegistration"
     f = completed_bodies(filings, "changeOfRegistration")
-    base = f.select(F.col("id").alias("filing_id"), "business_id",
+    base = f.select(F.col("id").alias("filing_id"), "business_id", "effective_date",
                     get_str(F.col(V), f"{s}.nameRequest.legalName").alias("new_name"),
                     get_str(F.col(V), f"{s}.business.naics.naicsCode").alias("naics_code"),
                     F.size(fp.offices(F.col(V), f"{s}.offices")).alias("n_addresses"),
@@ -216,17 +247,22 @@ def apply_registration_changes(filings: DataFrame, party_role_versions: DataFram
                                                   F.col("n_addresses").cast("string").alias("detail")))))).alias("c"))
     scalar = scalar.select("filing_id", "business_id", F.lit(None).cast("bigint").alias("party_id"), "c.change", "c.detail")
     listed = base.select("filing_id", "business_id", F.explode("parties").alias("p"))
-    existing = (current(party_role_versions).where(F.col("business_id").isNotNull() & F.col("cessation_date").isNull()
-                                                   & (F.col("role") != "completing_party"))
-                .select("business_id", "party_id").distinct())
-    known = existing.select("business_id", F.col("party_id").alias("officer_id"), F.lit(True).alias("known"))
+    roles = current(party_role_versions).where(F.col("business_id").isNotNull() & (F.col("role") != "completing_party"))
+    known = roles.select("business_id", F.col("party_id").alias("officer_id"), F.lit(True).alias("known")).distinct()
     party_rows = (listed.select("filing_id", "business_id", F.col("p.officer_id").alias("officer_id"),
                                 F.col("p.name_key").alias("detail"))
                   .join(known, ["business_id", "officer_id"], "left")
                   .select("filing_id", "business_id", F.col("officer_id").alias("party_id"),
                           F.when(F.col("known"), "PARTY_UPDATE").otherwise("PARTY_CREATE").alias("change"), "detail"))
-    named = listed.where(F.col("p.officer_id").isNotNull()).select("filing_id", F.col("p.officer_id").alias("party_id"))
-    ceased = (base.select("filing_id", "business_id").join(existing, "business_id")
+    named = listed.where(F.col("p.officer_id").isNotNull()).select("filing_id", "business_id", F.col("p.officer_id").alias("party_id"))
+    # Completing parties only submit a filing; they never belong to the firm.
+    members = named.join(known.select("business_id", F.col("officer_id").alias("party_id")), ["business_id", "party_id"], "left_semi")
+    rosters = base.where(F.size("parties") > 0).select("filing_id", "business_id", "effective_date")
+    joined = roles.join(rosters.select("business_id").distinct(), "business_id", "left_semi").select(
+        "business_id", F.col("party_id").alias("member"), F.col("appointment_date").alias("joined_at"),
+        F.col("cessation_date").alias("left_at"))
+    before = members_before(rosters, members.select("filing_id", F.col("party_id").alias("member")), joined)
+    ceased = (before.select("filing_id", "business_id", F.col("member").cast("bigint").alias("party_id"))
               .join(named, ["filing_id", "party_id"], "left_anti")
               .select("filing_id", "business_id", "party_id", F.lit("PARTY_CEASE").alias("change"),
                       F.lit(None).cast("string").alias("detail")))
