@@ -129,7 +129,7 @@ def validate_registrations(filings: DataFrame, naics: DataFrame) -> DataFrame:
 
 
 def validate_dissolutions(filings: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Dissolution type by legal type, cooperative statement and affidavit, custodian and its addresses."""
+    """Dissolution type (voluntary; for cooperatives also voluntary liquidation), cooperative statement and affidavit, custodian and its addresses."""
     s = "$.filing.dissolution"
     v = F.col(V)
     b = businesses.select(F.col("id").alias("business_id"), "legal_type")
@@ -139,6 +139,7 @@ def validate_dissolutions(filings: DataFrame, businesses: DataFrame) -> DataFram
         get_str(v, f"{s}.affidavitFileKey").alias("affidavit"), fp.parties(v, f"{s}.parties").alias("parties"))
     firm = F.coalesce(F.col("legal_type").isin("SP", "GP"), F.lit(False))
     coop = F.coalesce(F.col("legal_type") == "CP", F.lit(False))
+    restricted = F.coalesce(F.col("legal_type").isin("CP", "BC", "BEN", "CCC", "ULC", "SP", "GP"), F.lit(False))
     custodians = F.filter("parties", lambda x: F.array_contains(x["roles"], "Custodian")
                           | F.array_contains(x["roles"], "Liquidator"))
 
@@ -152,7 +153,7 @@ def validate_dissolutions(filings: DataFrame, businesses: DataFrame) -> DataFram
     has_both = F.forall(custodians, lambda x: ~is_blank(x["delivery_address"]["street"])
                         & ~is_blank(x["mailing_address"]["street"]))
     checks = [
-        (~F.coalesce(F.col("kind").isin("voluntary", "administrative", "involuntary"), F.lit(False)),
+        (F.col("kind").isNull() | (restricted & (F.col("kind") != "voluntary") & ~(coop & (F.col("kind") == "voluntaryLiquidation"))),
          "/filing/dissolution/dissolutionType", "DISSOLUTION_TYPE_INVALID"),
         (coop & F.col("statement").isNull(), "/filing/dissolution/dissolutionStatementType", "STATEMENT_MISSING"),
         (coop & F.col("affidavit").isNull(), "/filing/dissolution/affidavitFileKey", "AFFIDAVIT_MISSING"),

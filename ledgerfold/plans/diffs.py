@@ -94,7 +94,11 @@ def correction_diffs(filings: DataFrame) -> DataFrame:
 
 
 def corrected_section_flags(filings: DataFrame) -> DataFrame:
-    """Which offices, parties, share classes and series a correction changed or removed."""
+    """Which offices, parties, share classes and series a correction changed, added or removed.
+
+    ``item`` is an office's type or the place of a changed element in its list; an element that was added
+    or removed as a whole is named by its own id, or by its name if it has none.
+    """
     d = correction_diffs(filings)
     kind = (F.when(F.col("path").rlike("/series(/|$)"), "series")
             .when(F.col("path").rlike("/shareClasses(/|$)"), "share_class")
@@ -104,6 +108,9 @@ def corrected_section_flags(filings: DataFrame) -> DataFrame:
             .when(kind == "party", F.regexp_extract("path", r"/parties/?([0-9]*)", 1))
             .when(kind == "share_class", F.regexp_extract("path", r"/shareClasses/?([0-9]*)", 1))
             .when(kind == "series", F.regexp_extract("path", r"/shareClasses/([0-9]+/series/?[0-9]*)", 1)))
+    element = F.coalesce("new", "old")
+    own_name = F.coalesce(*[F.get_json_object(element, f"$.{k}") for k in ("id", "officer.id", "name")], F.lit(""))
+    item = F.when(F.col("path").rlike("/(parties|shareClasses|series)$"), F.concat(item, own_name)).otherwise(item)
     # A NULL on one side against '' or false on the other is not a change.
     trivial = (F.col("old").isNull() & F.col("new").isin('""', "false")) | (
         F.col("new").isNull() & F.col("old").isin('""', "false"))
