@@ -59,6 +59,49 @@ EXTRA_TITLES = (
     ("registrarsOrder", "Registrars Order"),
 )
 
+# Display name of each filing type, and of those whose name depends on the legal type.
+DISPLAY_NAMES = (
+    ("alteration", "Alteration"),
+    ("annualReport", "Annual Report"),
+    ("changeOfAddress", "Address Change"),
+    ("changeOfDirectors", "Director Change"),
+    ("changeOfName", "Legal Name Change"),
+    ("correction", "Correction"),
+    ("courtOrder", "Court Order"),
+    ("dissolution", "Voluntary Dissolution"),
+    ("registrarsNotation", "Registrar's Notation"),
+    ("registrarsOrder", "Registrar's Order"),
+    ("specialResolution", "Special Resolution"),
+    ("transition", "Transition Application"),
+)
+DISPLAY_NAMES_BY_LEGAL_TYPE = (
+    ("changeOfRegistration", "SP", "Change of Proprietor Registration"),
+    ("changeOfRegistration", "GP", "Change of Partnership Registration"),
+    ("conversion", "BEN", "Conversion"),
+    ("conversion", "SP", "Record Conversion"),
+    ("conversion", "GP", "Record Conversion"),
+    ("incorporationApplication", "BC", "Incorporation Application"),
+    ("incorporationApplication", "BEN", "BC Benefit Company Incorporation Application"),
+    ("incorporationApplication", "CP", "Incorporation Application"),
+    ("registration", "SP", "BC Sole Proprietorship Registration"),
+    ("registration", "GP", "BC General Partnership Registration"),
+)
+
+# Documents that a completed filing section yields besides its own copy: (section, legal types, documents).
+SECTION_DOCUMENTS = (
+    ("alteration", ("BC", "BEN"), ("noticeOfArticles",)),
+    ("changeOfAddress", ("BEN",), ("noticeOfArticles",)),
+    ("changeOfDirectors", ("BEN",), ("noticeOfArticles",)),
+    ("changeOfName", ("BEN",), ("noticeOfArticles",)),
+    ("changeOfRegistration", ("SP", "GP"), ("amendedRegistrationStatement",)),
+    ("correction", ("CP", "BEN"), ("noticeOfArticles",)),
+    ("dissolution", ("CP",), ("certificateOfDissolution", "affidavit")),
+    ("dissolution", ("BC", "BEN", "CC", "ULC", "LLC", "SP", "GP"), ("certificateOfDissolution",)),
+    ("incorporationApplication", ("CP",), ("certificate", "certifiedRules", "certifiedMemorandum")),
+    ("incorporationApplication", ("BC", "BEN"), ("noticeOfArticles", "certificate")),
+    ("transition", ("BC", "BEN"), ("noticeOfArticles",)),
+)
+
 # Legacy registry filing type code per registry filing and legacy corporation type:
 # (filing, corporation type, code). CP = cooperative, BEN = benefit company,
 # BC = BC company, ULC = unlimited liability company, CC = community contribution company.

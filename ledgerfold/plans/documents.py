@@ -11,12 +11,13 @@ from ledgerfold.functions.calendar import local_wall_clock
 from ledgerfold.functions.json_body import get_array, get_bool, get_date, get_int, get_str, is_object, parse_body
 from ledgerfold.functions.names import user_display_name
 from ledgerfold.functions.rules import (
-    FREE_DIRECTOR_CHANGE_CODES, NO_FEE_FILINGS, fee_code_table, registrar_table, title_table,
+    DISPLAY_NAMES, DISPLAY_NAMES_BY_LEGAL_TYPE, FREE_DIRECTOR_CHANGE_CODES, NO_FEE_FILINGS, SECTION_DOCUMENTS,
+    fee_code_table, registrar_table,
 )
 from ledgerfold.operators.intervals import prefix_max
 from ledgerfold.operators.versions import current, txn_levels
 from ledgerfold.plans.apply import filing_comments, merge_aliases
-from ledgerfold.plans.filings import explode_legal_filings, filing_headers, localize_filing_times
+from ledgerfold.plans.filings import explode_legal_filings, localize_filing_times
 from ledgerfold.plans.temporal import offices_as_of, parties_as_of, shares_as_of, snapshot_as_of
 from ledgerfold.sources.tables import Tables
 
@@ -27,11 +28,6 @@ def _bodies(filings: DataFrame) -> DataFrame:
     return filings.withColumn(V, parse_body("filing_json")).where(F.col(V).isNotNull())
 
 
-def _split_camel(c: Column) -> Column:
-    spaced = F.regexp_replace(c, "([a-z])([A-Z])", "$1 $2")
-    return F.concat(F.upper(F.substring(spaced, 1, 1)), F.substring(spaced, 2, 1 << 16))
-
-
 def fee_codes(filings: DataFrame, businesses: DataFrame) -> DataFrame:
     """Fee code per legal filing section by legal type, with correction, order, free and priority rules."""
     v = F.col(V)
@@ -75,29 +71,45 @@ def fee_codes(filings: DataFrame, businesses: DataFrame) -> DataFrame:
     return regular.unionByName(corrections).unionByName(orders)
 
 
-def filing_display_names(filings: DataFrame, business_versions: DataFrame) -> DataFrame:
-    """Human name of each filing by type and by the legal type at its transaction, with report year and
-    correction suffixes; unknown types fall back to their split camel-case name."""
-    titles = F.broadcast(title_table(filings.sparkSession).withColumnRenamed("filing", "filing_type"))
-    v = F.col(V)
-    base = (filings.withColumn(V, parse_body("filing_json"))
-            .join(titles, "filing_type", "left")
-            .select(F.col("id").alias("filing_id"), "filing_type",
-                    F.coalesce("title", _split_camel(F.col("filing_type"))).alias("title"),
-                    F.year(get_date(v, "$.filing.annualReport.annualReportDate")).alias("ar_year"),
-                    get_int(v, "$.filing.correction.correctedFilingId").alias("corrected_id")))
+def legal_type_at(filings: DataFrame, business_versions: DataFrame) -> DataFrame:
+    """(filing_id, legal_type_at): the business's legal type at the filing's transaction, or today's if it has none."""
     at_txn = snapshot_as_of(filings, business_versions).select("filing_id", F.col("legal_type").alias("legal_type_at"))
-    headers = filing_headers(filings).select("filing_id", "is_corrected")
-    plain = F.when(F.col("ar_year").isNotNull() & (F.col("filing_type") == "annualReport"),
-                   F.concat(F.lit("Annual Report ("), F.col("ar_year").cast("string"), F.lit(")"))) \
-        .otherwise(F.col("title"))
-    named = base.join(at_txn, "filing_id", "left").join(headers, "filing_id", "left").withColumn("plain", plain)
-    target = named.select(F.col("filing_id").alias("corrected_id"), F.col("plain").alias("target_name"))
-    name = (F.when(F.col("filing_type") == "correction",
-                   F.concat(F.lit("Correction - "), F.coalesce("target_name", F.lit("Unknown Filing"))))
-            .when(F.col("is_corrected"), F.concat(F.col("plain"), F.lit(" - Corrected")))
-            .otherwise(F.col("plain")))
-    return named.join(target, "corrected_id", "left").select("filing_id", "legal_type_at", name.alias("display_name"))
+    today = current(business_versions).groupBy(F.col("id").alias("business_id")).agg(
+        F.max_by("legal_type", "transaction_id").alias("legal_type_at"))
+    unapplied = filings.where(F.col("transaction_id").isNull()).select(F.col("id").alias("filing_id"), "business_id")
+    return at_txn.unionByName(unapplied.join(today, "business_id", "left").select("filing_id", "legal_type_at"))
+
+
+def filing_display_names(filings: DataFrame, business_versions: DataFrame) -> DataFrame:
+    """Human name of each filing by its type and the legal type at its transaction.
+
+    Annual reports add their year, corrections the name of the filing they correct, and filings that a
+    completed correction replaced the word Corrected. Types without a name show their own words.
+    """
+    general = F.create_map(*[F.lit(x) for row in DISPLAY_NAMES for x in row])
+    special = F.create_map(*[F.lit(x) for kind, lt, name in DISPLAY_NAMES_BY_LEGAL_TYPE for x in (f"{kind} {lt}", name)])
+    words = F.trim(F.initcap(F.regexp_replace("filing_type", "([A-Z])", " $1")))
+    year = get_int(parse_body("meta_data"), "$.annualReport.annualReportFilingYear")
+    corrected = get_int(parse_body("filing_json"), "$.filing.correction.correctedFilingId")
+    read = filings.select(
+        F.col("id").alias("filing_id"), "filing_type", "parent_filing_id", words.alias("words"),
+        F.when(F.col("filing_type") == "annualReport", year).alias("year"),
+        F.when(F.col("filing_type") == "correction", corrected).alias("corrected_id"))
+    name = F.coalesce(F.try_element_at(special, F.concat_ws(" ", "filing_type", "legal_type_at")),
+                      F.try_element_at(general, F.col("filing_type")), F.col("words"))
+    named = read.join(legal_type_at(filings, business_versions), "filing_id", "left").withColumn(
+        "name", F.concat(name, F.coalesce(F.concat(F.lit(" ("), F.col("year").cast("string"), F.lit(")")), F.lit(""))))
+    # Few filings correct another or were corrected, so only those are joined.
+    targets = named.select(F.col("filing_id").alias("corrected_id"), F.col("name").alias("target"))
+    corrections = (named.where(F.col("corrected_id").isNotNull()).join(targets, "corrected_id", "left")
+                   .withColumn("name", F.concat_ws(" - ", "name", "target")).select(*named.columns))
+    shown = named.where(F.col("corrected_id").isNull()).unionByName(corrections)
+    done = filings.where((F.col("filing_type") == "correction") & (F.col("status") == "COMPLETED")).select(
+        F.col("id").alias("parent_filing_id"), F.lit(" - Corrected").alias("suffix"))
+    replaced = (shown.where(F.col("parent_filing_id").isNotNull()).join(done, "parent_filing_id", "left")
+                .select("filing_id", "legal_type_at", F.concat("name", F.coalesce("suffix", F.lit(""))).alias("display_name")))
+    return shown.where(F.col("parent_filing_id").isNull()).select(
+        "filing_id", "legal_type_at", F.col("name").alias("display_name")).unionByName(replaced)
 
 
 STAFF_ROLES = ("staff", "system")
@@ -127,29 +139,40 @@ def filing_ledger(filings: DataFrame, businesses: DataFrame, users: DataFrame, b
 
 
 def document_manifest(filings: DataFrame, business_versions: DataFrame) -> DataFrame:
-    """Documents that exist for each filing: receipt, filing copy and certificates, by status, type and
-    legal type at the filing's transaction; paper-only filings have none."""
-    at_txn = snapshot_as_of(filings, business_versions).select("filing_id", F.col("legal_type").alias("lt"))
-    f = filings.select(F.col("id").alias("filing_id"), "filing_type", "status", "payment_id", "paper_only",
-                       "payment_completion_date").join(at_txn, "filing_id", "left")
-    done = F.col("status") == "COMPLETED"
-    paid_or_done = F.col("status").isin("COMPLETED", "PAID", "CORRECTED")
-    ft, lt = F.col("filing_type"), F.col("lt")
-    docs = F.array_compact(F.array(
-        F.when(paid_or_done & F.col("payment_id").isNotNull(), F.lit("receipt")),
-        F.when(paid_or_done & (ft != "epoch"), F.lit(ft)),
-        F.when(done & (ft == "incorporationApplication"), F.lit("certificate")),
-        F.when(done & (ft == "incorporationApplication") & (lt == "CP"), F.lit("certifiedRules")),
-        F.when(done & (ft == "incorporationApplication") & (lt == "CP"), F.lit("certifiedMemorandum")),
-        F.when(done & ft.isin("alteration", "changeOfName"), F.lit("certificateOfNameChange")),
-        F.when(done & (ft == "dissolution") & ~F.coalesce(lt.isin("SP", "GP"), F.lit(False)),
-               F.lit("certificateOfDissolution")),
-        F.when(done & (ft == "registration"), F.lit("registrationStatement")),
-        F.when(done & (ft == "changeOfRegistration"), F.lit("amendedRegistrationStatement")),
-        F.when(done & (ft == "specialResolution") & (lt == "CP"), F.lit("specialResolutionApplication"))))
-    return f.select("filing_id", "status", F.col("lt").alias("legal_type_at"),
-                    F.when(F.coalesce(F.col("paper_only"), F.lit(False)), F.array().cast("array<string>"))
-                    .otherwise(docs).alias("documents"))
+    """Documents that exist for each filing: receipt, filing copies and certificates.
+
+    A receipt needs a completed payment. Paid filings have a copy of the filing (registrations get theirs
+    on completion); completed ones have a copy of each section applied and the documents that section
+    yields for the legal type at the filing's transaction. Certificates of a name change need a new name.
+    Drafts, pending and paper-only filings and conversions have none.
+    """
+    v = F.col("__meta")
+    sections = F.coalesce(F.try_variant_get(v, "$.legalFilings", "array<string>"), F.array().cast("array<string>"))
+    f = (filings.withColumn("__meta", parse_body("meta_data")).select(
+        F.col("id").alias("filing_id"), "filing_type", "status", F.coalesce("paper_only", F.lit(False)).alias("paper_only"),
+        F.col("payment_completion_date").isNotNull().alias("paid"), sections.alias("sections"),
+        get_str(v, "$.alteration.toLegalName").isNotNull().alias("altered_name"),
+        get_str(v, "$.correction.toLegalName").isNotNull().alias("corrected_name"))
+        .join(legal_type_at(filings, business_versions), "filing_id", "left"))
+    kind, lt = F.col("filing_type"), F.col("legal_type_at")
+    none = F.array().cast("array<string>")
+    yields = F.create_map(*[x for section, types, documents in SECTION_DOCUMENTS for t in types
+                            for x in (F.lit(f"{section} {t}"), F.array(*map(F.lit, documents)))])
+    extra = F.array_distinct(F.flatten(F.transform("sections", lambda s: F.coalesce(
+        F.try_element_at(yields, F.concat_ws(" ", s, lt)), none))))
+    extra = F.when((kind == "correction") & ~F.col("corrected_name"), F.array_remove(extra, "certificate")).otherwise(extra)
+    renamed = ((kind == "alteration") & F.col("altered_name")) | (
+        (kind == "specialResolution") & F.array_contains("sections", "changeOfName"))
+    # A cooperative's resolution shows the name change by its certificate only.
+    copies = F.when((kind == "specialResolution") & F.coalesce(lt == "CP", F.lit(False)),
+                    F.array_remove("sections", "changeOfName")).otherwise(F.col("sections"))
+    receipt = F.when(F.col("paid"), F.array(F.lit("receipt"))).otherwise(none)
+    certificate = F.when(renamed, F.array(F.lit("certificateOfNameChange"))).otherwise(none)
+    documents = (F.when(F.col("paper_only") | (kind == "conversion") | F.col("status").isin("DRAFT", "PENDING", "PAPER_ONLY"), none)
+                 .when((F.col("status") == "PAID") & (kind != "registration"), F.concat(receipt, F.array(kind)))
+                 .when(F.col("status").isin("COMPLETED", "CORRECTED"), F.concat(receipt, copies, extra, certificate))
+                 .otherwise(receipt))
+    return f.select("filing_id", "status", "legal_type_at", documents.alias("documents"))
 
 
 def registrar_in_office(filings: DataFrame) -> DataFrame:
