@@ -2,7 +2,7 @@
 
 import json
 
-from ledgerfold.plans import apply, checks, diffs, documents, permissions
+from ledgerfold.plans import apply, checks, diffs, documents, permissions, replay
 from tests.test_no_data_lost import at, filing, rows
 
 
@@ -96,3 +96,17 @@ def test_added_and_removed_elements_are_named(spark):
                          registration={"parties": [{"id": 7, "a": 2}, {"id": 9}]}))
     out = {(r.kind, r.item, r.removed) for r in diffs.corrected_section_flags(ledger).collect()}
     assert out == {("party", "0", False), ("party", "8", True), ("party", "9", False)}
+
+
+def test_custodians_of_a_dissolution(spark):
+    def party(name, *roles):
+        return {"officer": {"firstName": name}, "roles": [{"roleType": r, "appointmentDate": d} for r, d in roles]}
+
+    ledger = rows(spark, "filings", filing(1, "dissolution", dissolution={
+        "parties": [party("ann", ("Director", "2000-01-01"), ("CUSTODIAN", "2001-02-03")), party("bob", ("Director", "2000-01-01")),
+                    party("cat", ("Liquidator", "soon")), {"officer": None}],
+        "custodialOffice": {"mailingAddress": {"streetAddress": " 1 Main St ", "addressCity": "Bay"}}}),
+        filing(2, "dissolution", dissolution={}), filing(3, "dissolution") | {"filing_json": "{"})
+    out = [(r.filing_id, r.position, r.role, r.name, str(r.appointment_date), r.mailing_street, r.delivery_city)
+           for r in replay.dissolution_custodians(ledger).orderBy("position").collect()]
+    assert out == [(1, 0, "custodian", "ANN", "2001-02-03", " 1 Main St ", None), (1, 2, "liquidator", "CAT", "None", " 1 Main St ", None)]
