@@ -128,14 +128,17 @@ def fit(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> Language
     """Learn from the rows of ``docs`` (doc_id, text, lang) that have text and lang; None without any.
 
     A hash of the id picks about ``rows_per_language`` rows of each language. Only
-    their bucket shares come to the driver, whatever the texts' lengths.
+    their bucket shares come to the driver, whatever the texts' lengths. The bias
+    makes up for languages of which a smaller part was picked, so that confidence is
+    the chance among all rows.
     """
     known = docs.where("text is not null and lang is not null")
     sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}  # one row per language
     if not sizes:
         return None
     languages = sorted(sizes)
-    share = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, rows_per_language / sizes[lang]))))
+    picked = [min(1.0, rows_per_language / sizes[lang]) for lang in languages]
+    share = F.create_map(*(F.lit(x) for pair in zip(languages, picked) for x in pair))
     place = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "lang"), F.lit(1 << 20)) / (1 << 20)
 
     @F.arrow_udf("binary")
@@ -147,7 +150,9 @@ def fit(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> Language
         return None
     shares = np.stack([np.frombuffer(x, np.float16) for x in rows["bag"].to_pylist()]).astype(np.float32)
     number = {lang: i for i, lang in enumerate(languages)}
-    return trained(shares, np.array([number[x] for x in rows["lang"].to_pylist()]), languages)
+    model = trained(shares, np.array([number[x] for x in rows["lang"].to_pylist()]), languages)
+    model.bias = model.bias - np.log(picked) / model.sharpness
+    return model
 
 
 def language_of(text: Column, model: LanguageModel | None, spark: SparkSession) -> Column:

@@ -4,7 +4,8 @@ The features are densities of insulting words, their closeness to the second
 person, and rates of capitals, punctuation and disguised spellings. Insults come
 from a short list and from the labelled rows: beginnings of words that occur in
 significantly more toxic texts. Scores are calibrated by isotonic regression on
-predictions for rows that the respective trees have not seen.
+predictions for rows that the respective trees have not seen, and corrected for
+the share of each label's rows that training used.
 """
 
 from __future__ import annotations
@@ -184,15 +185,20 @@ class Trees:
 def isotonic(scores: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Points of the rising function of ``scores`` that fits ``y`` best (pool adjacent violators)."""
     pools: list[list[float]] = []  # sum of y, rows, lowest and highest score
-    for s, value in sorted(zip(scores.tolist(), y.tolist())):
+    for s, value in sorted(zip(scores.tolist(), y.tolist()), key=lambda p: (p[0], -p[1])):  # falling y pools equal scores first
         pools.append([value, 1, s, s])
-        while len(pools) > 1 and (pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1] or pools[-2][3] == pools[-1][2]):
+        while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
             value, number, _, high = pools.pop()
             pools[-1] = [pools[-1][0] + value, pools[-1][1] + number, pools[-1][2], high]
     levels = [(value + 0.01) / (number + 0.02) for value, number, _, _ in pools]
     return np.array([p for _, _, low, high in pools for p in (low, high)]), np.maximum.accumulate(np.repeat(levels, 2))
 
 
+def reweighted(chances: np.ndarray, toxic: float, clean: float) -> np.ndarray:
+    """``chances`` learned from a sample in which each toxic row stands for ``toxic`` rows and each clean one for ``clean``."""
+    return chances * toxic / (chances * toxic + (1 - chances) * clean)
+
+
 @dataclass
 class ToxicityModel:
     lexicon: np.ndarray
@@ -208,6 +214,7 @@ def fit(labelled: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> ToxicityMo
 
     A hash of the id picks about ``rows_per_label`` rows of each label. Their
     features, and the counts of word beginnings, come to the driver, not the texts.
+    Scores are chances among all labelled rows, however few of a label were picked.
     """
     labelled = labelled.where("toxic in (0, 1) and text is not null")
     sizes = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
@@ -239,7 +246,8 @@ def fit(labelled: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> ToxicityMo
     x, y = np.array(table["x"].to_pylist()), table["toxic"].to_numpy().astype(float)
     fold = np.random.default_rng(5).permutation(len(y)) % 4
     unseen = np.concatenate([Trees().fit(x[fold != k], y[fold != k]).logits(x[fold == k]) for k in range(4)])
-    return ToxicityModel(lexicon, Trees().fit(x, y), isotonic(unseen, np.concatenate([y[fold == k] for k in range(4)])))
+    limits, chances = isotonic(unseen, np.concatenate([y[fold == k] for k in range(4)]))
+    return ToxicityModel(lexicon, Trees().fit(x, y), (limits, reweighted(chances, sizes[1] / toxic, sizes[0] / clean)))
 
 
 def toxicity_of(text: Column, model: ToxicityModel | None, spark: SparkSession) -> Column:

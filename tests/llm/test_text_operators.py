@@ -5,6 +5,7 @@ import json
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -137,6 +138,24 @@ def test_languages_of_unseen_texts(spark):
     assert language.fit(docs.where("false")) is None
 
 
+def test_confidence_does_not_depend_on_the_sample(spark):
+    texts = [("tara lara", "aa", 1800), ("tara lara", "zz", 200), ("fizz buzz", "zz", 200)]
+    rows = [(text, lang) for text, lang, count in texts for _ in range(count)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    for size in (5000, 400):  # all rows, and a quarter of those in aa
+        found = docs.limit(1).select(language.language_of(F.lit("tara lara"), language.fit(docs, size), spark).alias("f")).first().f
+        assert found.lang == "aa" and found.score == pytest.approx(0.9, abs=0.04)
+
+
+def test_toxicity_does_not_depend_on_the_sample(spark):
+    texts = [("what a fool you are", 1, 300), ("what a fool you are", 0, 700), ("the cat sat on a mat", 0, 2000)]
+    rows = [(text, toxic) for text, toxic, count in texts for _ in range(count)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, toxic int")
+    for size in (5000, 300):  # all rows, and a ninth of the clean ones
+        score = toxicity.fit(docs, size).score(pa.array([texts[0][0]]))[0]
+        assert score == pytest.approx(0.3, abs=0.04)
+
+
 def test_toxicity_of_unseen_texts(spark):
     pick = random.Random(6)
     rows = []
