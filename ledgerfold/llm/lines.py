@@ -2,7 +2,9 @@
 
 A line's spread is the number of distinct sites that carry it. HyperLogLog
 sketches, merged by aggregation, estimate it for all lines at once; only lines
-whose estimate lies near the threshold get an exact count.
+whose estimate lies near the threshold get an exact count. Many short lines are
+sentences of a word or two that recur by chance, so a shared short line counts as
+part of a menu or notice only next to another shared line.
 """
 
 from __future__ import annotations
@@ -18,10 +20,10 @@ SKETCH_BITS = 10  # 1,024 registers: a standard error of 3.3 %
 MARGIN = 0.15  # between estimate and threshold, where exact counts decide; over four standard errors
 
 
-def line_hash(line: Column, least_characters: int) -> Column:
-    """Hash of a line without its outer blanks, null if it is too short to count as shared."""
+def line_hash(line: Column) -> Column:
+    """Hash of a line without its outer blanks, null if nothing else is in it."""
     line = F.trim(line)
-    return F.when(F.length(line) >= least_characters, F.xxhash64(line))
+    return F.when(line != "", F.xxhash64(line))
 
 
 def shared_lines(lines: DataFrame, least_sites: int) -> DataFrame:
@@ -46,26 +48,38 @@ def without_shared_lines(
 ) -> DataFrame:
     """``docs`` with shared lines taken out of ``text``, all other columns and rows as they are.
 
+    Shared lines under ``least_characters`` go only where the line before or after is shared too.
     A shared line stays in the first row that has it, so nothing vanishes from the
     collection. Rows without a site count for no site. Null texts stay null; a text
     of shared lines only becomes empty or, without ``keep_emptied``, its row goes.
     ``removed`` names a column for the number of lines taken out.
     """
-    key, bad = free_name(docs, "row"), free_name(docs, "shared")
+    key, shared, own = (free_name(docs, name) for name in ("row", "shared", "own"))
     keyed = docs.withColumn(key, F.monotonically_increasing_id())
-    hashes = F.transform(F.split("text", "\n"), lambda line: line_hash(line, least_characters))
+    hashes = F.transform(F.split("text", "\n"), line_hash)
     lines = keyed.select(F.col(key).alias("row"), F.col(site).cast("string").alias("site"), F.explode(F.array_distinct(hashes)).alias("line"))
     lines = lines.where("line is not null")
-    found = lines.select("row", "line").join(shared_lines(lines, least_sites), "line").where("row != first")
-    found = found.groupBy("row").agg(F.collect_set("line").alias(bad)).withColumnRenamed("row", key)
-    joined = keyed.join(found, key, "left")
+    found = lines.select("row", "line").join(shared_lines(lines, least_sites), "line")
+    found = found.groupBy("row").agg(F.collect_set("line").alias(shared), F.collect_set(F.expr("if(row = first, line, null)")).alias(own))
+    joined = keyed.join(found.where(F.size(shared) > F.size(own)).withColumnRenamed("row", key), key, "left")
+
+    def among(line: Column, known: str) -> Column:
+        return F.coalesce(F.array_contains(known, line_hash(line)), F.lit(False))
+
+    def remaining(before: Column) -> Column:
+        def goes(line: Column, i: Column) -> Column:
+            part = (F.length(F.trim(line)) >= least_characters) | among(F.get(before, i - 1), shared) | among(F.get(before, i + 1), shared)
+            return among(line, shared) & ~among(line, own) & part
+
+        return F.filter(before, lambda line, i: ~goes(line, i))
+
     before = F.split("text", "\n")
-    after = F.filter(before, lambda line: ~F.coalesce(F.array_contains(bad, line_hash(line, least_characters)), F.lit(False)))
-    columns = [F.when(F.col(bad).isNull(), F.col("text")).otherwise(F.array_join(after, "\n")).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
+    after = F.transform(F.array(before), remaining)[0]  # splits the text once, not for every line
+    columns = [F.when(F.col(shared).isNull(), F.col("text")).otherwise(F.array_join(after, "\n")).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
     if removed:
-        columns.append(F.when(F.col(bad).isNull(), 0).otherwise(F.size(before) - F.size(after)).alias(removed))
+        columns.append(F.when(F.col(shared).isNull(), 0).otherwise(F.size(before) - F.size(after)).alias(removed))
     if not keep_emptied:
-        joined = joined.where(F.col(bad).isNull() | F.exists(after, lambda line: F.trim(line) != ""))
+        joined = joined.where(F.col(shared).isNull() | F.exists(after, lambda line: F.trim(line) != ""))
     return joined.select(columns)
 
 

@@ -113,13 +113,19 @@ def test_shared_lines_go_from_all_but_the_first_document(spark):
     docs = documents(spark, texts, source=[f"site{min(i, 13)}" for i in range(16)])
     got = {r.doc_id: r for r in lines.without_shared_lines(docs, removed="gone").collect()}
     assert got[0].text == texts[0]
-    assert all(got[i].text == f"own text number {i}\n{short}" and got[i].gone == 1 for i in range(1, 12))
+    assert all(got[i].text == f"own text number {i}" and got[i].gone == 2 for i in range(1, 12))
     assert (got[12].text, got[13].text, got[14].text, got[15].text) == ("", None, "", "only here")
     assert sorted(r.doc_id for r in lines.without_shared_lines(docs, keep_emptied=False).collect()) == [*range(12), 13, 14, 15]
     few = lines.without_shared_lines(docs.where("doc_id < 9"))  # under ten sites
     assert sorted(r.text for r in few.collect()) == sorted(texts[:9])
 
 
+def test_short_shared_lines_go_only_next_to_others(spark):
+    texts = [f"Yes.\nown text number {i}\nHome\nAbout\n\nYes.\nlast words of {i}" for i in range(12)]
+    got = lines.without_shared_lines(documents(spark, texts, source=[f"site{i}" for i in range(12)])).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [texts[0], *(f"Yes.\nown text number {i}\n\nYes.\nlast words of {i}" for i in range(1, 12))]
+
+
 def test_exact_counts_decide_near_the_threshold(spark):
     rows = [(site, str(site), line) for line, sites in ((1, 99), (2, 100), (3, 300)) for site in range(sites) for _ in range(2)]
     found = lines.shared_lines(spark.createDataFrame(rows, "row long, site string, line long"), 100)
