@@ -101,12 +101,15 @@ def pack(lengths: list[int], size: int) -> list[list[tuple[int, int, int]]]:
     open_: list[list[tuple[int, int, int]]] = [[] for _ in range(count)]
     room = [size] * count
     queue = [(0.0, i) for i in range(count)]
+    waiting: list[tuple[int, float, int]] = []  # sequences too full for the documents so far, most room first
     left = []
-    for doc, start, tokens in rests:
-        passed = []
-        while queue and room[queue[0][1]] < tokens and len(passed) < 64:
-            passed.append(heapq.heappop(queue))
-        if queue and room[queue[0][1]] >= tokens:
+    for doc, start, tokens in rests:  # ever shorter, so those that wait find room again
+        while waiting and -waiting[0][0] >= tokens:
+            heapq.heappush(queue, heapq.heappop(waiting)[1:])
+        while queue and room[queue[0][1]] < tokens:
+            spent, i = heapq.heappop(queue)
+            heapq.heappush(waiting, (-room[i], spent, i))
+        if queue:
             spent, i = heapq.heappop(queue)
             open_[i].append((doc, start, tokens))
             room[i] -= tokens
@@ -114,8 +117,6 @@ def pack(lengths: list[int], size: int) -> list[list[tuple[int, int, int]]]:
                 heapq.heappush(queue, (spent + cost(tokens), i))
         else:
             left.append((doc, start, tokens))
-        for entry in passed:
-            heapq.heappush(queue, entry)
     gaps = [(open_[i], room[i]) for i in range(count) if room[i]]
     while over:  # the last remainder, in falling powers of two
         part = 1 << over.bit_length() - 1

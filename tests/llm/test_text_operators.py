@@ -50,6 +50,12 @@ def test_packing_places_every_token_once_without_padding(lengths):
         assert [start for start, _ in sorted(placed[doc])] == ends[:-1] and ends[-1] == tokens
 
 
+def test_packing_cuts_nothing_that_fits_whole():
+    lengths = [1500] * 10 + [680] * 210 + [500] * 10 + [1] * 1040  # 70 cheaper sequences have no room for the 500s
+    sequences = packing.pack(lengths, 2048)
+    assert len(sequences) == 80 and sum(map(len, sequences)) == len(lengths)
+
+
 def test_packed_documents_count_tokens_like_the_library(spark):
     path = tokenizer_path("byte_bpe_50k.json")
     theirs = Tokenizer.from_file(path)
