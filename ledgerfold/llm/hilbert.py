@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.tables import kept, read
-from ledgerfold.llm.vectors import distinct_enough, matrix, nearest, usable
+from ledgerfold.llm.vectors import distinct_enough, matrix, nearest, usable, usual_length
 
 CURVES, DIRECTIONS, BITS = 8, 4, 10
 #: Share of each order that a query meets. On vectors without any structure, 0.2
@@ -78,7 +78,8 @@ def neighbours(vectors: DataFrame, queries: DataFrame, k: int, window: float = W
         low = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20))  # spreads equal keys over ranges
         return table.select("vec_id", "vector", F.posexplode(keys("vector")).alias("curve", "key")).withColumn("key", F.shiftleft("key", 20) + low)
 
-    places = kept(keyed(distinct_enough(usable(vectors), k)), "curve-places")
+    length = usual_length(vectors)
+    places = kept(keyed(distinct_enough(usable(vectors, length), k)), "curve-places")
     rows = places.where("curve = 0").count()
     ranges = max(LEAST_RANGES, math.ceil(rows / RANGE_ROWS))
     reach = math.ceil(window * ranges / 2)
@@ -86,7 +87,7 @@ def neighbours(vectors: DataFrame, queries: DataFrame, k: int, window: float = W
     cuts = places.groupBy("curve").agg(cuts.alias("cuts"))
     own = F.size(F.filter("cuts", lambda c: c < F.col("key")))
     stored = places.join(F.broadcast(cuts), "curve").select("curve", own.alias("range"), "vec_id", "vector")  # one row per curve
-    asked = keyed(usable(queries)).join(F.broadcast(cuts), "curve").withColumn("own", own)
+    asked = keyed(usable(queries, length)).join(F.broadcast(cuts), "curve").withColumn("own", own)
     asked = asked.select("curve", F.explode(F.sequence(F.greatest(F.col("own") - reach, F.lit(0)), F.least(F.col("own") + reach, F.lit(ranges - 1)))).alias("range"), "vec_id", "vector")
 
     def search(asked: pa.Table, stored: pa.Table) -> pa.Table:

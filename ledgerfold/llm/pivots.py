@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.tables import kept, read
-from ledgerfold.llm.vectors import distinct_enough, matrix, nearest, usable
+from ledgerfold.llm.vectors import distinct_enough, matrix, nearest, usable, usual_length
 
 PIVOTS = 32
 BLOCK_ROWS, BLOCK_QUERIES = 8192, 1024
@@ -66,7 +66,8 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
     finds its own id; unusable vectors take no part (see ``usable``). Every query
     meets all vectors, in blocks of bounded size.
     """
-    stored = kept(distinct_enough(usable(vectors), k), "vectors")
+    length = usual_length(vectors)
+    stored = kept(distinct_enough(usable(vectors, length), k), "vectors")
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     rows, longest = stored.agg(F.count("*"), F.coalesce(F.max(square), F.lit(0.0))).first()
     chosen = stored.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).toArrow()
@@ -77,7 +78,7 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
     def pivot_distances(vector: pa.Array) -> pa.Array:
         return pa.array(list(distances(lifted(matrix(vector), longest), pivots)) if len(vector) else [], pa.list_(pa.float64()))
 
-    asked = kept(usable(queries), "queries")
+    asked = kept(usable(queries, length), "queries")
     blocks, parts = max(1, math.ceil(rows / BLOCK_ROWS)), max(1, math.ceil(asked.count() / BLOCK_QUERIES))
     dealt = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")
     split = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias("part")

@@ -8,17 +8,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def usable(vectors: DataFrame) -> DataFrame:
-    """(vec_id, vector) with one vector of doubles for each id.
+def _finite(vectors: DataFrame) -> DataFrame:
+    """The rows with an id and a vector of one finite component or more."""
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
+    return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).where((F.size("embedding") > 0) & finite)
+
+
+def usual_length(vectors: DataFrame) -> int:
+    """The most frequent number of components, the larger one of equally frequent ones; 0 without vectors."""
+    sizes = _finite(vectors).groupBy(F.size("embedding").alias("length")).count()
+    return sizes.agg(F.max(F.struct("count", "length"))["length"]).first()[0] or 0
 
-    Vectors that are null, empty, or hold null or non-finite components take no
-    part, nor do rows without an id or of another length than the longest. An id
-    with several vectors keeps the smallest, in array order.
+
+def usable(vectors: DataFrame, length: int) -> DataFrame:
+    """(vec_id, vector) with one vector of ``length`` doubles for each id.
+
+    Vectors that are null, of another length, or hold null or non-finite components
+    take no part, nor do rows without an id. An id with several vectors keeps the
+    smallest, in array order.
     """
-    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
-    rows = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).where((F.size("embedding") > 0) & finite)
-    length = rows.agg(F.max(F.size("embedding"))).first()[0]
-    rows = rows.where(F.size("embedding") == F.lit(length)).groupBy("vec_id").agg(F.min("embedding").alias("vector"))
+    rows = _finite(vectors).where(F.size("embedding") == length).groupBy("vec_id").agg(F.min("embedding").alias("vector"))
     return rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>"))
 
 

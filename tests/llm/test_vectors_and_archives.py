@@ -10,7 +10,7 @@ import pytest
 
 from ledgerfold.llm import hilbert, pivots, warc
 
-ODD = [(None, [1.0, 2.0, 3.0, 4.0]), (900, None), (950, [1.0, None, 0.0, 0.0]), (1000, [float("nan")] * 4), (1050, [float("inf"), 0.0, 0.0, 0.0])]
+ODD = [(None, [1.0, 2.0, 3.0, 4.0]), (900, None), (950, [1.0, None, 0.0, 0.0]), (1000, [float("nan")] * 4), (1050, [float("inf"), 0.0, 0.0, 0.0]), (1100, [1.0] * 5)]
 
 
 def vectors(spark, rows=400, seed=1):
