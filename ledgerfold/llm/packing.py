@@ -29,6 +29,7 @@ from ledgerfold.llm.tables import read
 SEQUENCE_TOKENS = 2048
 BATCH_TOKENS = 4_000_000
 CACHED_UNITS = 500_000
+LONG_UNIT = 10_000  # from which blanks are encoded apart
 LINEAR_COST, QUADRATIC_COST = 1.0, 1.0 / 1024  # equal at 1,024 tokens
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -37,6 +38,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SPACES = "\t-\r \x85\xa0  -     　"
 _ASCII_UNITS = re.compile(r"[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
 _UNITS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
+_BLANKS = re.compile(f"[{SPACES}]*")
+_LONG_BLANKS = re.compile(f"[{SPACES}]{{{LONG_UNIT},}}")
 _encoders: dict[str, "ByteEncoder"] = {}
 
 
@@ -55,15 +58,34 @@ class ByteEncoder:
         special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         ranks = {s: i for s, i in ranks.items() if i not in special.values()}
         self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.unsplit = tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+        self.bytes = {i: s for s, i in ranks.items()}  # special tokens left out
         self.units: dict[str, bytes] = {}
 
+    def _unit(self, unit: str) -> list[int]:
+        blanks = _BLANKS.match(unit).end() if len(unit) >= LONG_UNIT else 0
+        if blanks < LONG_UNIT:
+            return self.encoding.encode(unit, allowed_special="all")
+        # The split pattern would keep every blank on its stack. It makes one piece of all blanks but the last before a text.
+        first = blanks if blanks == len(unit) else blanks - 1
+        return self.unsplit.encode_ordinary(unit[:first]) + self.encoding.encode(unit[first:], allowed_special="all")
+
+    def encode_plain(self, text: str) -> list[int]:
+        """The text's ids, with the strings of special tokens taken as plain text."""
+        ids, start = [], 0
+        for blanks in _LONG_BLANKS.finditer(text) if len(text) >= LONG_UNIT else ():
+            last = blanks.end() - (blanks.end() < len(text))  # as in _unit
+            ids += self.encoding.encode_ordinary(text[start : blanks.start()]) + self.unsplit.encode_ordinary(text[blanks.start() : last])
+            start = last
+        return ids + self.encoding.encode_ordinary(text[start:])
+
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
         units, out = self.units, []
         for unit in (_ASCII_UNITS if text.isascii() else _UNITS).findall(text):
             ids = units.get(unit)
             if ids is None:
-                ids = np.array(self.encoding.encode(unit, allowed_special="all"), "<u4").tobytes()
+                ids = np.array(self._unit(unit), "<u4").tobytes()
                 if len(unit) <= 40:
                     if len(units) >= CACHED_UNITS:
                         units.clear()
