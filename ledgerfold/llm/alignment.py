@@ -12,7 +12,6 @@ each text how far its links are the usual ones.
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 import re
 from dataclasses import dataclass
@@ -28,7 +27,7 @@ from ledgerfold.llm.packing import ByteEncoder
 from ledgerfold.llm.tables import kept, read
 
 PART_BYTES = 1024  # a longer text is cut at the next place where tokens of both end, and its parts move side by side
-TEXT_BYTES = 1 << 22  # aligned at once
+TEXT_BYTES = 1 << 21  # aligned at once
 SHARED_PAIRS = 500_000  # at most so many pairs of ids go to every task, the most frequent ones; the others are joined
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
 _aligners: dict[tuple[str, bytes], "Aligner"] = {}
@@ -96,6 +95,7 @@ class Aligner:
         self.lengths = (np.zeros(max(self.first.bytes) + 1, np.int64), np.array(list(map(len, pieces))))
         for i, s in self.first.bytes.items():
             self.lengths[0][i] = len(s)
+        self.pair_type = np.int32 if len(self.lengths[0]) * len(pieces) < 1 << 31 else np.int64
         self.marked = tuple([np.array([f"{i}{mark}" for i in range(len(x))], object) for mark in marks] for x, marks in zip(self.lengths, (",|", ",;")))
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -107,18 +107,20 @@ class Aligner:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def rows(self, texts: list[str]) -> list[tuple]:
-        """For each text: numbers of tokens, groups and links, the written groups, and the pair of ids of every link."""
+        """For each text: numbers of tokens, groups and links, a digest of the groups, and the pair of ids of every link."""
         both = [self.encode(text) for text in texts]
         ids = [np.concatenate(x) for x in zip(*both)]
         ends = [np.cumsum(length[x]) for length, x in zip(self.lengths, ids)]
         found = aligned(*ends, np.cumsum([int(self.lengths[0][a].sum()) for a, _ in both]))
         pairs = ids[0][found.links[0]] * len(self.pieces) + ids[1][found.links[1]]
+        pairs = pairs.astype(self.pair_type)
         words = self._written(ids, found)
         out = []
         bounds = (found.bounds_a, found.bounds_b, found.group_bounds, found.link_bounds)
         for n in range(len(texts)):
             (a, a_end), (b, b_end), (g, g_end), (k, k_end) = ((x[n], x[n + 1]) for x in bounds)
-            out.append((a_end - a, b_end - b, g_end - g, k_end - k, "".join(words[a + b : a_end + b_end])[:-1], pairs[k:k_end]))
+            groups = "".join(words[a + b : a_end + b_end])[:-1]
+            out.append((a_end - a, b_end - b, g_end - g, k_end - k, hashlib.sha256(groups.encode()).hexdigest() if groups else "", pairs[k:k_end]))
         return out
 
     def _written(self, ids: list[np.ndarray], found: Aligned) -> np.ndarray:
@@ -148,8 +150,8 @@ def alignments(docs: DataFrame, description: str, model: bytes) -> DataFrame:
     that a tokenizer does not keep as they are, have no tokens.
     """
     shared = docs.sparkSession.sparkContext.broadcast((description, model))
-    sizes = len(json.loads(description)["model"]["vocab"]), sentencepiece.SentencePieceProcessor(model_proto=model).get_piece_size()
-    kind, item = ("int", pa.int32()) if sizes[0] * sizes[1] < 1 << 31 else ("long", pa.int64())
+    pair_type = aligner(description, model).pair_type
+    kind = "int" if pair_type is np.int32 else "long"
 
     @F.arrow_udf(f"n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<{kind}>")
     def align(text: pa.Array) -> pa.Array:
@@ -165,8 +167,8 @@ def alignments(docs: DataFrame, description: str, model: bytes) -> DataFrame:
         *counts, groups, pairs = zip(*rows) if rows else [[]] * 6
         bounds = pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32())
         columns = [pa.array(np.array(c, np.int64)) for c in counts]
-        columns.append(pa.array([hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups], pa.string()))
-        columns.append(pa.ListArray.from_arrays(bounds, pa.array(np.concatenate([np.zeros(0, np.int64), *pairs])).cast(item)))
+        columns.append(pa.array(groups, pa.string()))
+        columns.append(pa.ListArray.from_arrays(bounds, pa.array(np.concatenate([np.zeros(0, pair_type), *pairs]))))
         return pa.StructArray.from_arrays(columns, ["n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs"])
 
     found = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", align("text").alias("found"))
