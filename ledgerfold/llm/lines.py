@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.tables import free_name, kept, read
+from ledgerfold.llm.tables import free_name, kept, numbered, read
 
 LEAST_SITES = 10
 LEAST_CHARACTERS = 15
@@ -55,7 +55,7 @@ def without_shared_lines(
     ``removed`` names a column for the number of lines taken out.
     """
     key, shared, own = (free_name(docs, name) for name in ("row", "shared", "own"))
-    keyed = docs.withColumn(key, F.monotonically_increasing_id())
+    keyed = numbered(docs, key)
     hashes = F.transform(F.split("text", "\n"), line_hash)
     lines = keyed.select(F.col(key).alias("row"), F.col(site).cast("string").alias("site"), F.explode(F.array_distinct(hashes)).alias("line"))
     lines = lines.where("line is not null")

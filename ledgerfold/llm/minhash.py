@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerfold.llm.components import components
 from ledgerfold.llm.shingles import mix, shingle_sets
-from ledgerfold.llm.tables import free_name, kept, read
+from ledgerfold.llm.tables import free_name, kept, numbered, read
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
@@ -137,7 +137,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = L
     Two rows are linked if their sets of ``size``-word shingles have an intersection
     of at least ``percent`` of the union. Returns row, doc_id, n_shingles,
     component_id (smallest doc_id reachable over links) and first_row (likewise,
-    over ``row``, which must be unique). Null and blank texts have no shingles and
+    over ``row``, which must be unique and the same in every scan). Null and blank texts have no shingles and
     are linked with nothing. Rows that share a doc_id are linked by text only.
     """
     prints = kept(fingerprints(docs, size), "fingerprints")
@@ -172,7 +172,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = L
 def one_of_each(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
     """``docs`` with only the first row of each group of near-duplicates, repeated rows included; columns stay as they are."""
     key = free_name(docs, "row")
-    keyed = docs.withColumn(key, F.monotonically_increasing_id())
+    keyed = numbered(docs, key)
     labels = near_duplicates(keyed.select(F.col(key).alias("row"), F.lit(None).cast("long").alias("doc_id"), "text"), size, percent)
     copies = labels.where("row != first_row").select(F.col("row").alias(key))
     return keyed.join(copies, key, "left_anti").drop(key)
@@ -180,6 +180,6 @@ def one_of_each(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LEAST
 
 def run_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents, on pairs of words; the smallest doc_id of each group is kept."""
-    docs = read(spark, folder, "documents").select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    docs = numbered(read(spark, folder, "documents").select("doc_id", "text"), "row")
     groups = near_duplicates(docs, size=2)
     return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))

@@ -82,7 +82,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             if b - a >= size:
                 yield np.unique(total[a : b - size + 1])
             else:
-                whole = (words[a:b] * _powers[0][: b - a]).sum(keepdims=True) + _U(b - a)
+                whole = (words[a:b] * _power_tables(b - a)[0][: b - a]).sum(keepdims=True) + _U(b - a)
                 yield mix(whole) if b > a else np.zeros(0, _U)
 
 

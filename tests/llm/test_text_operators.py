@@ -208,3 +208,26 @@ def test_text_scores_follow_the_counts(spark):
 def test_description_of_added_tokens_is_read_from_the_file():
     description = json.loads(bpe.load_description(tokenizer_path("word_bpe_49k.json")))
     assert set(bpe.codec(json.dumps(description)).added) == {t["content"] for t in description["added_tokens"]}
+
+
+def test_rows_keep_their_numbers_when_files_are_split_anew(spark, tmp_path):
+    texts = [f"w{i // 2} a{i // 2} b{i // 2} c{i // 2} d{i // 2} own{i // 2}\nA shared line of some length" for i in range(4000)]
+    docs = documents(spark, texts).withColumn("source", F.col("doc_id").cast("string"))
+    docs.repartition(3, "doc_id").write.option("parquet.block.size", 4096).parquet(str(tmp_path / "docs"))
+    before = {k: spark.conf.get(k, None) for k in ("spark.sql.files.openCostInBytes", "spark.sql.leafNodeDefaultParallelism")}
+    try:
+        spark.conf.set("spark.sql.files.openCostInBytes", 1)
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", 2)
+        stored = spark.read.parquet(str(tmp_path / "docs"))
+        once, cleaned = minhash.one_of_each(stored), lines.without_shared_lines(stored)
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", 37)
+        assert len({r.text for r in once.collect()}) == once.count() == 2000
+        assert sum("shared" in r.text for r in cleaned.collect()) == 1
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_near_duplicates_of_blank_texts_only(spark):
+    got = minhash.near_duplicates(documents(spark, [None, "", None]).withColumn("row", F.col("doc_id")))
+    assert [(r.component_id, r.n_shingles) for r in got.orderBy("doc_id").collect()] == [(0, 0), (1, 0), (2, 0)]
