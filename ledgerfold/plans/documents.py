@@ -116,14 +116,14 @@ STAFF_ROLES = ("staff", "system")
 
 
 def filing_ledger(filings: DataFrame, businesses: DataFrame, users: DataFrame, business_versions: DataFrame,
-                  viewer_is_staff: bool = False) -> DataFrame:
+                  comments: DataFrame, viewer_is_staff: bool = False) -> DataFrame:
     """Completed and paid filings with display name, submitter (redacted for staff when the viewer is
     not staff), comment count, correction link and court order."""
     names = filing_display_names(filings, business_versions)
     u = users.select(F.col("id").alias("submitter_id"),
                      user_display_name(F.col("username"), F.col("firstname"), F.col("lastname")).alias("user_name"))
-    comments = filing_comments(filings).groupBy(F.col("comment_filing_id").alias("filing_id")).agg(
-        F.count("*").alias("comment_count"))
+    counts = all_filing_comments(filings, comments).where("comment_filing_id is not null").groupBy(
+        F.col("comment_filing_id").alias("filing_id")).agg(F.count("*").alias("comment_count"))
     roles = F.coalesce(F.lower(F.col("submitter_roles")), F.lit(""))
     staff = F.exists(F.split(roles, ","), lambda r: F.trim(r).isin(*STAFF_ROLES))
     submitter = F.when(F.col("user_name").isNull() | (staff & F.lit(not viewer_is_staff)), F.lit("Registry Staff")) \
@@ -134,7 +134,7 @@ def filing_ledger(filings: DataFrame, businesses: DataFrame, users: DataFrame, b
             .select(F.col("id").alias("filing_id"), "business_id", "filing_type", "status", "filing_date",
                     "effective_date", submitter.alias("submitter"), "parent_filing_id", "court_order_file_number",
                     "court_order_effect_of_order")
-            .join(names, "filing_id", "left").join(comments, "filing_id", "left")
+            .join(names, "filing_id", "left").join(counts, "filing_id", "left")
             .withColumn("comment_count", F.coalesce("comment_count", F.lit(0)).cast("bigint")))
 
 
@@ -222,12 +222,23 @@ def filing_report_data(filings: DataFrame, business_versions: DataFrame, party_r
             .drop("transaction_id"))
 
 
-def comment_threads(filings: DataFrame, users: DataFrame) -> DataFrame:
-    """Comments on filings (those each correction adds) with the author's display name."""
+def all_filing_comments(filings: DataFrame, comments: DataFrame) -> DataFrame:
+    """Comments that staff wrote on filings and businesses, and those that each correction adds."""
+    written = comments.select(F.col("filing_id").alias("comment_filing_id"), "business_id", F.col("author_id").alias("submitter_id"),
+                              "timestamp", F.col("text").alias("comment"))
+    return written.unionByName(filing_comments(filings).select(written.columns))
+
+
+def comment_threads(filings: DataFrame, comments: DataFrame, users: DataFrame) -> DataFrame:
+    """Every comment with its author's display name; without a filing, it is about the business as a whole.
+
+    A comment on a filing belongs to that filing's business, whether it names one or not.
+    """
     u = users.select(F.col("id").alias("submitter_id"),
                      user_display_name(F.col("username"), F.col("firstname"), F.col("lastname")).alias("author"))
-    return filing_comments(filings).join(u, "submitter_id", "left").select(
-        F.col("comment_filing_id").alias("filing_id"), "business_id", "timestamp", "comment",
+    owners = filings.select(F.col("id").alias("comment_filing_id"), F.col("business_id").alias("owner_id"))
+    return all_filing_comments(filings, comments).join(owners, "comment_filing_id", "left").join(u, "submitter_id", "left").select(
+        F.col("comment_filing_id").alias("filing_id"), F.coalesce("owner_id", "business_id").alias("business_id"), "timestamp", "comment",
         F.coalesce("author", F.lit("Registry Staff")).alias("author"))
 
 
@@ -346,7 +357,7 @@ def run_filing_display_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_filing_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return filing_ledger(t.filings, t.businesses, t.users, t.business_versions)
+    return filing_ledger(t.filings, t.businesses, t.users, t.business_versions, t.comments)
 
 
 def run_document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,7 +376,7 @@ def run_filing_report_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_comment_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return comment_threads(t.filings, t.users)
+    return comment_threads(t.filings, t.comments, t.users)
 
 
 def run_aliases_and_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,9 @@ _LEGACY_ADDRESS = """STRUCT<addr_id: BIGINT, addr_line_1: STRING, addr_line_2: S
     addr_line_3: STRING, city: STRING, province: STRING, country_typ_cd: STRING,
     postal_cd: STRING, address_format_type: STRING>"""
 
+#: The legacy events between which a row held; without an end it still does.
+_OPEN = "start_event_id: BIGINT, end_event_id: BIGINT"
+
 SCHEMAS: dict[str, str] = {
     "businesses": _BUSINESS_COLUMNS,
     "business_versions": _BUSINESS_COLUMNS + ", " + _VERSION_COLUMNS,
@@ -81,6 +84,32 @@ SCHEMAS: dict[str, str] = {
         first_nme STRING, middle_nme STRING, last_nme STRING, business_nme STRING,
         email_address STRING, mailing_addr {_LEGACY_ADDRESS}, delivery_addr {_LEGACY_ADDRESS}
     """,
+    "name_requests": """
+        id BIGINT, nr_number STRING, request_type_cd STRING, state STRING, consent_flag STRING,
+        expiration_date TIMESTAMP, names ARRAY<STRUCT<name: STRING, state: STRING>>
+    """,
+    "comments": """
+        id BIGINT, business_id BIGINT, filing_id BIGINT, author_id BIGINT, text STRING, timestamp TIMESTAMP
+    """,
+    "tax_authority_responses": """
+        id BIGINT, business_id BIGINT, request_type STRING, filing_id BIGINT, attempted_at TIMESTAMP,
+        acknowledged BOOLEAN
+    """,
+    "legacy_corporations": f"""
+        corp_num STRING, corp_type_cd STRING, recognition_dts TIMESTAMP_NTZ, can_jur_typ_cd STRING,
+        othr_juris_desc STRING, last_agm_date TIMESTAMP_NTZ, business_start_date TIMESTAMP_NTZ,
+        naics_code STRING, naics_description STRING,
+        states ARRAY<STRUCT<corp_state_id: BIGINT, state_typ_cd: STRING, {_OPEN}>>,
+        names ARRAY<STRUCT<corp_name_id: BIGINT, corp_name_typ_cd: STRING, corp_nme: STRING, {_OPEN}>>,
+        offices ARRAY<STRUCT<office_id: BIGINT, office_typ_cd: STRING, mailing_addr: {_LEGACY_ADDRESS},
+                             delivery_addr: {_LEGACY_ADDRESS}, {_OPEN}>>,
+        share_classes ARRAY<STRUCT<share_class_id: BIGINT, class_nme: STRING, currency_typ_cd: STRING,
+            max_share_ind: STRING, share_quantity: BIGINT, par_value_ind: STRING, par_value_amt: DOUBLE,
+            spec_rights_ind: STRING, series: ARRAY<STRUCT<series_id: BIGINT, series_nme: STRING,
+            max_share_ind: STRING, share_quantity: BIGINT, spec_right_ind: STRING>>, {_OPEN}>>,
+        resolutions ARRAY<STRUCT<resolution_id: BIGINT, resolution_dt: TIMESTAMP_NTZ, {_OPEN}>>,
+        restrictions ARRAY<STRUCT<restriction_id: BIGINT, restriction_ind: STRING, {_OPEN}>>
+    """,
     "queue_messages": """
         message_id STRING, subject STRING, payload STRING, published_at TIMESTAMP,
         received_at TIMESTAMP, delivery_count INT

@@ -1,51 +1,93 @@
 """The filer as a stream: apply filing messages incrementally and idempotently.
 
-Each micro-batch sets malformed messages aside, resolves the filing ids it
-names, and rebuilds the version history of only the businesses those filings
-touch from the ledger (``plans.apply.replay_ledger``). Every output is written
-under the batch id, so a retried batch rewrites its own folders and a restart
+The registry is kept as the elements in force (``plans.structures``), dealt to
+buckets of businesses. Each micro-batch sets malformed messages aside, reads the
+filings it names that were never applied before, folds their changes into the
+stored elements, and writes the buckets they touch. Every output lies in a folder
+of its batch, so a retried batch rewrites its own folders only and a restart
 resumes from the checkpoint.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.json_body import get_int, parse_body
-from ledgerfold.plans.apply import replay_ledger
+from ledgerfold.operators.keyed_lists import SET, in_force
+from ledgerfold.plans.structures import element_changes
+from ledgerfold.session import join_path, path_exists
 from ledgerfold.sources.tables import Tables
-from ledgerfold.session import path_exists
 from ledgerfold.streaming.feeds import await_caught_up, fresh_state_dir, read_table_stream
 
-OUTCOME_SCHEMA = "message_id string, filing_id bigint, outcome string"
+OUTCOME_SCHEMA = "message_id string, filing_id bigint, outcome string, batch int"
+ELEMENTS = ("business_id bigint, filing_id bigint, effective_date timestamp, kind string, role string, element string, value string, detail string, "
+            "until struct<at: timestamp, cause: bigint>")
+ELEMENT_SCHEMA = f"{ELEMENTS}, batch int, bucket int"
+BUCKETS = 64
+OWNER = ["business_id", "kind", "role"]
 
 
 def classify_filer_messages(messages: DataFrame, filings: DataFrame) -> DataFrame:
-    """Outcome per filer message: BAD_MESSAGE, NOT_FOUND, or APPLIED (stream or table)."""
+    """Outcome per filer message: BAD_MESSAGE, NOT_FOUND, NOT_PAID, or APPLIED (stream or table)."""
     m = messages.where(F.col("subject") == "entity.filer").select(
         "message_id", get_int(parse_body("payload"), "$.filing.id").alias("filing_id"))
-    known = filings.select(F.col("id").alias("filing_id"), F.lit(True).alias("known"))
+    known = filings.select(F.col("id").alias("filing_id"), F.coalesce("status", F.lit("")).alias("status"))
     return m.join(known, "filing_id", "left").select(
         "message_id", "filing_id",
-        F.when(F.col("filing_id").isNull(), "BAD_MESSAGE").when(F.col("known").isNull(), "NOT_FOUND")
-        .otherwise("APPLIED").alias("outcome"))
+        F.when(F.col("filing_id").isNull(), "BAD_MESSAGE").when(F.col("status").isNull(), "NOT_FOUND")
+        .when(F.col("status").isin("PAID", "COMPLETED"), "APPLIED").otherwise("NOT_PAID").alias("outcome"))
+
+
+def _stored(spark: SparkSession, state_dir: str, name: str, schema: str, before: int) -> DataFrame:
+    """What batches before ``before`` wrote."""
+    path = join_path(state_dir, name)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(path).where(F.col("batch") < before)
+
+
+def elements_in_force(spark: SparkSession, state_dir: str, before: int = 1 << 30) -> DataFrame:
+    """The stored elements of every business: of each bucket, what its latest batch left."""
+    stored = _stored(spark, state_dir, "elements", ELEMENT_SCHEMA, before)
+    latest = _stored(spark, state_dir, "touched", "bucket int, batch int", before).groupBy("bucket").agg(F.max("batch").alias("batch"))
+    return stored.join(F.broadcast(latest), ["bucket", "batch"], "left_semi")  # a row for each bucket
+
+
+def apply_filings(stored: DataFrame, filings: DataFrame) -> DataFrame:
+    """Every element that ``stored`` held or ``filings`` set, with ``until`` for those that a filing ended.
+
+    The filings count after everything stored, in ledger order among themselves.
+    """
+    began = F.lit("0001-01-01").cast("timestamp")
+    held = stored.select(*OWNER, "element", "value", "detail", "filing_id", "effective_date", F.lit(SET).alias("op"), F.lit(None).cast("timestamp").alias("at"))
+    new = element_changes(filings).withColumn("at", F.coalesce("effective_date", began))
+    found = in_force(held.unionByName(new), OWNER, "at", "filing_id")
+    return found.select("business_id", "filing_id", "effective_date", "kind", "role", "element", "value", "detail", "until")
 
 
 def _apply_batch(filings: DataFrame, state_dir: str):
+    def write(table: DataFrame, name: str, batch_id: int, *parts: str) -> None:
+        table.write.mode("overwrite").partitionBy(*parts).parquet(join_path(state_dir, name, f"batch={batch_id}"))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         out = batch.select("message_id", "filing_id", "outcome").persist()
-        out.write.mode("overwrite").parquet(os.path.join(state_dir, "outcomes", f"batch={batch_id}"))
-        out.where(F.col("outcome") != "APPLIED").write.mode("overwrite").parquet(
-            os.path.join(state_dir, "dead_letters", f"batch={batch_id}"))
-        touched = (out.where(F.col("outcome") == "APPLIED").select("filing_id")
-                   .join(filings.select(F.col("id").alias("filing_id"), "business_id"), "filing_id")
-                   .select("business_id").distinct())
-        replay_ledger(filings.join(touched, "business_id", "left_semi")).write.mode("overwrite").parquet(
-            os.path.join(state_dir, "business_versions", f"batch={batch_id}"))
-        out.unpersist()
+        applied = F.col("outcome") == "APPLIED"
+        earlier = _stored(spark, state_dir, "outcomes", OUTCOME_SCHEMA, batch_id).where(applied)
+        named = out.where(applied).select("filing_id").distinct().join(earlier, "filing_id", "left_anti")
+        bucket = F.pmod(F.xxhash64("business_id"), F.lit(BUCKETS)).cast("int")
+        new = filings.join(named.withColumnRenamed("filing_id", "id"), "id", "left_semi").persist()
+        touched = new.where("business_id is not null").select(bucket.alias("bucket")).distinct().persist()
+        before = elements_in_force(spark, state_dir, batch_id).join(F.broadcast(touched), "bucket", "left_semi")
+        after = apply_filings(before, new).withColumn("bucket", bucket).persist()
+        write(after.where("until is null"), "elements", batch_id, "bucket")
+        write(after.where("until is not null").drop("bucket"), "ended", batch_id)
+        write(out.where(~applied), "dead_letters", batch_id)
+        write(touched, "touched", batch_id)
+        write(out, "outcomes", batch_id)  # last: from here on, these filings count as applied
+        for table in (after, touched, new, out):
+            table.unpersist()
     return handle
 
 
@@ -54,13 +96,10 @@ def stream_filer(spark: SparkSession, data_dir: str, state_dir: str) -> DataFram
     filings = Tables(spark, data_dir).filings
     query = (classify_filer_messages(read_table_stream(spark, data_dir, "queue_messages"), filings)
              .writeStream.foreachBatch(_apply_batch(filings, state_dir))
-             .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
+             .option("checkpointLocation", join_path(state_dir, "checkpoint"))
              .trigger(availableNow=True).start())
     await_caught_up(query)
-    path = os.path.join(state_dir, "outcomes")
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], OUTCOME_SCHEMA)
-    return spark.read.schema(OUTCOME_SCHEMA).parquet(path)
+    return _stored(spark, state_dir, "outcomes", OUTCOME_SCHEMA, 1 << 30)
 
 
 def filer_results(outcomes: DataFrame) -> DataFrame:

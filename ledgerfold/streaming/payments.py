@@ -14,6 +14,7 @@ from ledgerfold.sources.tables import Tables
 from ledgerfold.session import path_exists
 from ledgerfold.streaming.feeds import fresh_state_dir, overwrite_each_batch, read_table_stream, await_caught_up
 
+PUBLISHED_SCHEMA = "payload struct<filing: struct<id: bigint>>"  # stated, as a run may have published nothing
 PROGRESS_SCHEMA = "payment_id string, completed boolean, paid_at timestamp"
 
 
@@ -95,7 +96,7 @@ def run_payment_stream_job(spark: SparkSession, data_dir: str, state_dir: str, a
     released = effective_release(settled, as_of).where("released").select("filing_id")
     published_dir = os.path.join(state_dir, "published")
     if path_exists(spark, published_dir):
-        released = released.join(spark.read.json(published_dir).select(F.col("payload.filing.id").alias("filing_id")),
+        released = released.join(spark.read.schema(PUBLISHED_SCHEMA).json(published_dir).select(F.col("payload.filing.id").alias("filing_id")),
                                  "filing_id", "left_anti")
     publish_messages(released.select(F.struct(F.col("filing_id").alias("id")).alias("filing")), "entity.filer", published_dir)
     return settled

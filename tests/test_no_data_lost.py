@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerfold.functions.names import is_blank
-from ledgerfold.plans import apply, documents, filings, legacy, replay, snapshots
+from ledgerfold.plans import apply, documents, filings, legacy, replay, snapshots, structures
 from ledgerfold.sources.sinks import publish_once
 from ledgerfold.sources.tables import schema_of
 
@@ -58,9 +58,9 @@ def test_corrections_found_no_business_and_unnamed_ones_get_numbers(spark):
 def test_replay_puts_filings_without_effective_date_first(spark):
     business = {"identifier": "BC0000008", "legalType": "BC"}
     ledger = rows(spark, "filings", filing(1, "changeOfName", business=business, changeOfName={"legalName": "LATER"}),
-                  filing(2, "changeOfName", None, business=business, changeOfName={"legalName": "UNDATED"}))
-    got = apply.replay_ledger(ledger).orderBy("ledger_index").collect()
-    assert [(r.filing_id, r.legal_name) for r in got] == [(2, "UNDATED"), (1, "LATER")]
+                  filing(2, "changeOfName", None, business=business, changeOfName={"legalName": "FIRST"}))
+    names = structures.replay_ledger(ledger).where("element = 'legal_name'").collect()
+    assert {(r.value, r.to_filing_id) for r in names} == {("FIRST", 1), ("LATER", None)}
 
 
 def test_messages_about_a_business_are_routed(spark):
