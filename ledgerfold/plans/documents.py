@@ -281,26 +281,29 @@ def names_and_resolutions_as_of(filings: DataFrame) -> DataFrame:
 
 def filing_revisions(filings: DataFrame, business_versions: DataFrame, address_versions: DataFrame,
                      party_role_versions: DataFrame, parties: DataFrame, share_class_versions: DataFrame) -> DataFrame:
-    """Completed filings rebuilt at their transaction (business row and structure counts); paid and
-    pending filings shown by their technical correction when they have one, else their body."""
-    snap = snapshot_as_of(filings, business_versions)
-    offices = offices_as_of(filings, address_versions).groupBy("filing_id").agg(F.count("*").alias("office_addresses"))
-    people = parties_as_of(filings, party_role_versions, parties, address_versions).groupBy("filing_id").agg(
-        F.count("*").alias("parties"))
-    classes = shares_as_of(filings, share_class_versions).groupBy("filing_id").agg(F.count("*").alias("share_classes"))
-    rebuilt = (snap.join(offices, "filing_id", "left").join(people, "filing_id", "left")
-               .join(classes, "filing_id", "left")
-               .select("filing_id", F.lit("revision").alias("source"), "legal_name", "legal_type",
-                       *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("office_addresses", "parties",
-                                                                                   "share_classes")],
-                       F.lit(None).cast("string").alias("body")))
-    pending = filings.where(F.col("status").isin("PAID", "PENDING")).select(
-        F.col("id").alias("filing_id"),
-        F.when(F.col("tech_correction_json").isNotNull(), "technical_correction").otherwise("body").alias("source"),
-        F.lit(None).cast("string").alias("legal_name"), F.lit(None).cast("string").alias("legal_type"),
-        *[F.lit(None).cast("bigint").alias(c) for c in ("office_addresses", "parties", "share_classes")],
+    """The whole company as it stood at each completed filing; paid and pending filings as they were submitted.
+
+    A completed filing has the business's name, type and state and its lists of
+    offices, parties and share classes at the filing's transaction. Others have the
+    technical correction that staff made to them (source), or else their body.
+    """
+    def listed(rows: DataFrame, name: str) -> DataFrame:
+        one = F.struct(*(c for c in rows.columns if c != "filing_id"))
+        return rows.groupBy("filing_id").agg(F.array_sort(F.collect_list(one)).alias(name))
+
+    lists = [listed(offices_as_of(filings, address_versions), "offices"),
+             listed(parties_as_of(filings, party_role_versions, parties, address_versions), "parties"),
+             listed(shares_as_of(filings, share_class_versions), "share_classes")]
+    rebuilt = snapshot_as_of(filings, business_versions).select("filing_id", F.lit("revision").alias("source"), "legal_name", "legal_type", "state")
+    for rows in lists:
+        rebuilt = rebuilt.join(rows, "filing_id", "left")
+    names = ("offices", "parties", "share_classes")
+    rebuilt = rebuilt.select("filing_id", "source", "legal_name", "legal_type", "state", *(F.coalesce(n, F.array()).alias(n) for n in names),
+                             F.lit(None).cast("string").alias("body"))
+    pending = filings.where(F.col("status").isin("PAID", "PENDING") & F.col("transaction_id").isNull()).select(
+        F.col("id").alias("filing_id"), F.when(F.col("tech_correction_json").isNotNull(), "technical_correction").otherwise("body").alias("source"),
         F.coalesce("tech_correction_json", "filing_json").alias("body"))
-    return rebuilt.unionByName(pending)
+    return rebuilt.unionByName(pending, allowMissingColumns=True)
 
 
 EMAIL_KINDS = {

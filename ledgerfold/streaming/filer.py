@@ -16,16 +16,20 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.json_body import get_int, parse_body
 from ledgerfold.operators.keyed_lists import SET, in_force
 from ledgerfold.plans.structures import element_changes
-from ledgerfold.session import join_path, path_exists
+from ledgerfold.session import join_path
 from ledgerfold.sources.tables import Tables
 from ledgerfold.streaming.feeds import await_caught_up, fresh_state_dir, read_table_stream
+from ledgerfold.streaming.state import BucketedTable, write_batch, written
 
-OUTCOME_SCHEMA = "message_id string, filing_id bigint, outcome string, batch int"
+OUTCOME_SCHEMA = "message_id string, filing_id bigint, outcome string"
+OWNER = ["business_id", "kind", "role"]
 ELEMENTS = ("business_id bigint, filing_id bigint, effective_date timestamp, kind string, role string, element string, value string, detail string, "
             "until struct<at: timestamp, cause: bigint>")
-ELEMENT_SCHEMA = f"{ELEMENTS}, batch int, bucket int"
-BUCKETS = 64
-OWNER = ["business_id", "kind", "role"]
+
+
+def stored_elements(state_dir: str) -> BucketedTable:
+    """The elements in force of every business to which the stream has applied a filing."""
+    return BucketedTable(join_path(state_dir, "elements"), ELEMENTS, ["business_id"])
 
 
 def classify_filer_messages(messages: DataFrame, filings: DataFrame) -> DataFrame:
@@ -39,21 +43,6 @@ def classify_filer_messages(messages: DataFrame, filings: DataFrame) -> DataFram
         .when(F.col("status").isin("PAID", "COMPLETED"), "APPLIED").otherwise("NOT_PAID").alias("outcome"))
 
 
-def _stored(spark: SparkSession, state_dir: str, name: str, schema: str, before: int) -> DataFrame:
-    """What batches before ``before`` wrote."""
-    path = join_path(state_dir, name)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(path).where(F.col("batch") < before)
-
-
-def elements_in_force(spark: SparkSession, state_dir: str, before: int = 1 << 30) -> DataFrame:
-    """The stored elements of every business: of each bucket, what its latest batch left."""
-    stored = _stored(spark, state_dir, "elements", ELEMENT_SCHEMA, before)
-    latest = _stored(spark, state_dir, "touched", "bucket int, batch int", before).groupBy("bucket").agg(F.max("batch").alias("batch"))
-    return stored.join(F.broadcast(latest), ["bucket", "batch"], "left_semi")  # a row for each bucket
-
-
 def apply_filings(stored: DataFrame, filings: DataFrame) -> DataFrame:
     """Every element that ``stored`` held or ``filings`` set, with ``until`` for those that a filing ended.
 
@@ -67,27 +56,25 @@ def apply_filings(stored: DataFrame, filings: DataFrame) -> DataFrame:
 
 
 def _apply_batch(filings: DataFrame, state_dir: str):
-    def write(table: DataFrame, name: str, batch_id: int, *parts: str) -> None:
-        table.write.mode("overwrite").partitionBy(*parts).parquet(join_path(state_dir, name, f"batch={batch_id}"))
+    outcomes, elements = join_path(state_dir, "outcomes"), stored_elements(state_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         out = batch.select("message_id", "filing_id", "outcome").persist()
         applied = F.col("outcome") == "APPLIED"
-        earlier = _stored(spark, state_dir, "outcomes", OUTCOME_SCHEMA, batch_id).where(applied)
-        named = out.where(applied).select("filing_id").distinct().join(earlier, "filing_id", "left_anti")
-        bucket = F.pmod(F.xxhash64("business_id"), F.lit(BUCKETS)).cast("int")
-        new = filings.join(named.withColumnRenamed("filing_id", "id"), "id", "left_semi").persist()
-        touched = new.where("business_id is not null").select(bucket.alias("bucket")).distinct().persist()
-        before = elements_in_force(spark, state_dir, batch_id).join(F.broadcast(touched), "bucket", "left_semi")
-        after = apply_filings(before, new).withColumn("bucket", bucket).persist()
-        write(after.where("until is null"), "elements", batch_id, "bucket")
-        write(after.where("until is not null").drop("bucket"), "ended", batch_id)
-        write(out.where(~applied), "dead_letters", batch_id)
-        write(touched, "touched", batch_id)
-        write(out, "outcomes", batch_id)  # last: from here on, these filings count as applied
-        for table in (after, touched, new, out):
-            table.unpersist()
+        earlier = written(batch.sparkSession, outcomes, OUTCOME_SCHEMA, batch_id).where(applied)
+        named = out.where(applied).select(F.col("filing_id").alias("id")).distinct()
+        new = filings.join(named, "id", "left_semi").join(earlier.select(F.col("filing_id").alias("id")), "id", "left_anti").persist()
+
+        def fold(held: DataFrame) -> DataFrame:
+            after = apply_filings(held, new).persist()
+            write_batch(after.where("until is not null"), join_path(state_dir, "ended"), batch_id)
+            return after.where("until is null")
+
+        elements.update(new.where("business_id is not null"), batch_id, fold)
+        write_batch(out.where(~applied), join_path(state_dir, "dead_letters"), batch_id)
+        write_batch(out, outcomes, batch_id)  # last: from here on, these filings count as applied
+        new.unpersist()
+        out.unpersist()
     return handle
 
 
@@ -99,7 +86,7 @@ def stream_filer(spark: SparkSession, data_dir: str, state_dir: str) -> DataFram
              .option("checkpointLocation", join_path(state_dir, "checkpoint"))
              .trigger(availableNow=True).start())
     await_caught_up(query)
-    return _stored(spark, state_dir, "outcomes", OUTCOME_SCHEMA, 1 << 30)
+    return written(spark, join_path(state_dir, "outcomes"), OUTCOME_SCHEMA)
 
 
 def filer_results(outcomes: DataFrame) -> DataFrame:

@@ -50,3 +50,20 @@ def test_threads_hold_written_and_generated_comments(spark):
     users = rows(spark, "users", {"id": 5, "username": "idir/ann"})
     got = {(r.filing_id, r.business_id, r.author, (r.comment or "")[:7]) for r in documents.comment_threads(ledger, comments, users).collect()}
     assert got == {(1, 1, "ann", "checked"), (None, 1, "Registry Staff", ""), (2, 1, "Registry Staff", "Correct"), (1, 1, "Registry Staff", "This fi")}
+
+
+def test_revisions_hold_the_structures_of_their_time(spark):
+    ledger = rows(spark, "filings", filing(1, "incorporationApplication"), filing(5, "changeOfAddress"),
+                  {"id": 9, "business_id": 1, "status": "PAID", "filing_json": "{}", "tech_correction_json": '{"a": 1}'})
+    address = lambda i, street, since, until=None: {"id": i, "business_id": 1, "office_id": 1, "office_type": "registeredOffice", "address_type": "mailing",
+                                                    "street": street, "transaction_id": since, "end_transaction_id": until, "operation_type": 0}
+    business = {"id": 1, "legal_name": "ONE", "transaction_id": 1, "operation_type": 0}
+    got = {r.filing_id: r for r in documents.filing_revisions(
+        ledger, rows(spark, "business_versions", business), rows(spark, "address_versions", address(1, "Old St", 1, 5), address(1, "New St", 5)),
+        rows(spark, "party_role_versions", {"id": 1, "business_id": 1, "party_id": 3, "role": "director", "transaction_id": 5, "operation_type": 0}),
+        rows(spark, "parties", {"id": 3, "first_name": "ANN"}),
+        rows(spark, "share_class_versions", {"id": 4, "business_id": 1, "name": "A", "transaction_id": 1, "end_transaction_id": 5, "operation_type": 0})).collect()}
+    assert [[o.street for o in got[i].offices] for i in (1, 5)] == [["Old St"], ["New St"]]
+    assert [[p.first_name for p in got[i].parties] for i in (1, 5)] == [[], ["ANN"]]
+    assert [[c.name for c in got[i].share_classes] for i in (1, 5)] == [["A"], []]
+    assert (got[9].source, got[9].body, got[9].offices) == ("technical_correction", '{"a": 1}', None)

@@ -5,8 +5,9 @@ import json
 from pyspark.sql import functions as F
 
 from ledgerfold.plans import audits, structures
-from ledgerfold.streaming import filer, payments
-from tests.test_no_data_lost import filing, rows
+from ledgerfold.streaming import filer, payments, retries
+from ledgerfold.streaming.state import written
+from tests.test_no_data_lost import at, filing, rows
 
 
 def person(name, *roles, **more):
@@ -76,13 +77,25 @@ def test_filer_keeps_state_between_batches_and_applies_paid_filings_once(spark,
     handle = filer._apply_batch(filings, str(tmp_path))
     for number in (0, 0, 1, 1):  # each batch is tried twice, as after a stop
         handle(filer.classify_filer_messages(rows(spark, "queue_messages", *batches[number]), filings), number)
-    outcomes = filer._stored(spark, str(tmp_path), "outcomes", filer.OUTCOME_SCHEMA, 2)
+    outcomes = written(spark, f"{tmp_path}/outcomes", filer.OUTCOME_SCHEMA)
     results = {r.filing_id: (r.messages, r.outcome) for r in filer.filer_results(outcomes).collect()}
     assert results == {9: (2, "APPLIED"), 5: (1, "APPLIED"), 6: (1, "APPLIED"), 999: (1, "NOT_FOUND")}
-    left = {(r.element, r.value, r.filing_id) for r in filer.elements_in_force(spark, str(tmp_path)).where("kind in ('ADDRESS', 'CLASS')").collect()}
+    left = {(r.element, r.value, r.filing_id) for r in filer.stored_elements(str(tmp_path)).rows(spark).where("kind in ('ADDRESS', 'CLASS')").collect()}
     assert left == {("registeredOffice/mailingAddress", "3 Next", 5), ("recordsOffice/mailingAddress", "2 First", 9), ("A", "20", 6)}
 
 
+def test_requests_are_counted_once_and_until_they_are_acknowledged(spark, tmp_path):
+    attempt = lambda i, filing_id, day, acknowledged=None: {"id": i, "business_id": 1, "request_type": "GET_BN", "filing_id": filing_id,
+                                                            "attempted_at": at(f"2020-01-{day:02}"), "acknowledged": acknowledged}
+    tries = [attempt(1, 1, 3, True), attempt(2, 1, 2), attempt(2, 1, 2), attempt(3, 1, 5, False), *(attempt(10 + i, None, 1 + i) for i in range(9))]
+    rows(spark, "tax_authority_responses", *tries).coalesce(1).write.parquet(str(tmp_path / "feed"))
+    (tmp_path / "tables").mkdir()
+    next((tmp_path / "feed").glob("*.parquet")).rename(tmp_path / "tables" / "tax_authority_responses.parquet")
+    for _ in range(2):  # the second run finds nothing new
+        found = retries.stream_request_retries(spark, str(tmp_path / "tables"), str(tmp_path / "state")).collect()
+        assert {(r.filing_id, r.retry_count, r.done, r.exhausted) for r in found} == {(1, 1, True, False), (None, 8, False, True)}
+
+
 def test_payment_job_runs_again_after_releasing_nothing(spark, tmp_path):
     tables, state = tmp_path / "tables", str(tmp_path / "state")
     tables.mkdir()
