@@ -209,20 +209,41 @@ class ToxicityModel:
         return np.interp(self.trees.logits(features(texts, self.lexicon)), *self.points)
 
 
+def picked(labelled: DataFrame, rows_per_label: int) -> tuple[DataFrame, dict[int, int]]:
+    """About ``rows_per_label`` rows of each label, by a hash of the id, and how many rows have each label."""
+    labelled = labelled.where("toxic in (0, 1)")
+    sizes = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    place = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(1 << 20)) / (1 << 20)
+    share = F.when(F.col("toxic") == 1, min(1.0, rows_per_label / sizes.get(1, 1))).otherwise(min(1.0, rows_per_label / sizes.get(0, 1)))
+    return labelled.where(place < share), sizes
+
+
 def fit(labelled: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> ToxicityModel | None:
-    """Learn from ``labelled`` (doc_id, text, toxic); None unless both labels occur.
+    """Learn from ``labelled`` (doc_id, text, toxic); None unless both labels occur."""
+    rows, sizes = picked(labelled.where("text is not null"), rows_per_label)
+    return learn(rows.select("text", "toxic"), sizes)
 
-    A hash of the id picks about ``rows_per_label`` rows of each label. Their
-    features, and the counts of word beginnings, come to the driver, not the texts.
-    Scores are chances among all labelled rows, however few of a label were picked.
+
+def fit_documents(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> ToxicityModel | None:
+    """Learn from the rows of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks; of contradicting labels the higher one holds.
+
+    Rows are picked by id before their texts are read, so no text is shuffled.
+    """
+    marks = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen, sizes = picked(docs.where("text is not null").select("doc_id").join(marks, "doc_id"), rows_per_label)
+    return learn(docs.where("text is not null").join(F.broadcast(chosen.distinct()), "doc_id").select("text", "toxic"), sizes)
+
+
+def learn(rows: DataFrame, sizes: dict[int, int]) -> ToxicityModel | None:
+    """The model of a bounded sample (text, toxic), taken from ``sizes`` rows of each label.
+
+    The rows' features, and the counts of word beginnings, come to the driver, not
+    the texts. Scores are chances among all labelled rows, however few of a label
+    were picked.
     """
-    labelled = labelled.where("toxic in (0, 1) and text is not null")
-    sizes = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return None
-    place = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(1 << 20)) / (1 << 20)
-    share = F.when(F.col("toxic") == 1, min(1.0, rows_per_label / sizes[1])).otherwise(min(1.0, rows_per_label / sizes[0]))
-    rows = labelled.where(place < share).select("text", "toxic").cache()
+    rows = rows.cache()
     toxic, clean = (rows.where(F.col("toxic") == x).count() for x in (1, 0))
     if not toxic or not clean:
         return None
@@ -266,16 +287,10 @@ def civil(docs: DataFrame, model: ToxicityModel | None, least: float = LEAST_SCO
     return docs.where(toxicity_of(docs["text"], model, docs.sparkSession) < least)
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, text, toxic) of the documents that have a label; of contradicting labels the higher one holds."""
-    marks = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(marks, "doc_id")
-
-
 def run_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labels; the other rows are held out."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    model = fit(labelled_documents(docs.where(~held_out), read(spark, folder, "labels")))
+    model = fit_documents(docs.where(~held_out), read(spark, folder, "labels"))
     scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxicity_of(F.col("text"), model, spark).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= LEAST_SCORE).cast("int"))

@@ -231,3 +231,16 @@ def test_rows_keep_their_numbers_when_files_are_split_anew(spark, tmp_path):
 def test_near_duplicates_of_blank_texts_only(spark):
     got = minhash.near_duplicates(documents(spark, [None, "", None]).withColumn("row", F.col("doc_id")))
     assert [(r.component_id, r.n_shingles) for r in got.orderBy("doc_id").collect()] == [(0, 0), (1, 0), (2, 0)]
+
+
+def test_toxicity_learns_the_same_from_documents_and_their_labels(spark):
+    pick = random.Random(8)
+    texts = [" ".join(["you fool"] * (i % 4 == 0) + pick.choices("the cat sat on a mat".split(), k=12)) for i in range(400)]
+    docs = spark.createDataFrame([*enumerate(texts), (400, None), (None, "you fool")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(401)] + [(0, 0), (999, 1), (5, None)], "doc_id long, toxic int")
+    joined = docs.join(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
+    sample = pa.array(texts[:2])
+    for size in (5000, 60):
+        scores = toxicity.fit_documents(docs, labels, size).score(sample)
+        assert scores == pytest.approx(toxicity.fit(joined, size).score(sample), abs=0.1) and scores[0] > 0.7 > scores[1]
+    assert toxicity.fit_documents(docs, labels.where("toxic = 0")) is None
