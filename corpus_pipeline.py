@@ -22,7 +22,7 @@ def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labelled ones, does not reject."""
-    return toxicity.civil(docs, toxicity.fit(toxicity.labelled_documents(docs, read(spark, sf_dir, "labels"))))
+    return toxicity.civil(docs, toxicity.fit_documents(docs, read(spark, sf_dir, "labels")))
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
