@@ -14,10 +14,12 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,8 +94,8 @@ class Aligner:
         names = map(self.second.id_to_piece, range(self.second.get_piece_size()))
         pieces = [bytes([int(m[1], 16)]) if (m := _BYTE.fullmatch(s)) else s.replace("▁", " ").encode() for s in names]
         self.pieces = pieces
-        self.lengths = (np.zeros(max(self.first.bytes) + 1, np.int64), np.array(list(map(len, pieces))))
-        for i, s in self.first.bytes.items():
+        self.lengths = (np.zeros(max(self.first.ranks.values()) + 1, np.int64), np.array(list(map(len, pieces))))
+        for s, i in self.first.ranks.items():
             self.lengths[0][i] = len(s)
         self.pair_type = np.int32 if len(self.lengths[0]) * len(pieces) < 1 << 31 else np.int64
         self.marked = tuple([np.array([f"{i}{mark}" for i in range(len(x))], object) for mark in marks] for x, marks in zip(self.lengths, (",|", ",;")))
@@ -153,26 +155,26 @@ def alignments(docs: DataFrame, description: str, model: bytes) -> DataFrame:
     pair_type = aligner(description, model).pair_type
     kind = "int" if pair_type is np.int32 else "long"
 
-    @F.arrow_udf(f"n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<{kind}>")
-    def align(text: pa.Array) -> pa.Array:
-        own, rows = aligner(*shared.value), []
-        waiting, size = [], 0
-        for t in text:
-            waiting.append(t.as_py() or "")
-            size += len(waiting[-1])
-            if size >= TEXT_BYTES:
-                rows += own.rows(waiting)
-                waiting, size = [], 0
-        rows += own.rows(waiting) if waiting else []
-        *counts, groups, pairs = zip(*rows) if rows else [[]] * 6
-        bounds = pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32())
-        columns = [pa.array(np.array(c, np.int64)) for c in counts]
-        columns.append(pa.array(groups, pa.string()))
-        columns.append(pa.ListArray.from_arrays(bounds, pa.array(np.concatenate([np.zeros(0, pair_type), *pairs]))))
-        return pa.StructArray.from_arrays(columns, ["n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs"])
-
-    found = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", align("text").alias("found"))
-    return found.select("row", "doc_id", "found.*")
+    columns = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    counts = ("n_a", "n_b", "n_groups", "n_links")
+    schema = f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, {' long, '.join(counts)} long, groups_sha256 string, pairs array<{kind}>"
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = aligner(*shared.value)
+        for batch in batches:
+            first, size = 0, 0
+            for last, length in enumerate(pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist(), 1):
+                size += length
+                if size < TEXT_BYTES and last < len(batch):
+                    continue
+                part = batch.slice(first, last - first)
+                *numbers, groups, pairs = zip(*own.rows([t or "" for t in part["text"].to_pylist()]))
+                bounds = pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32())
+                found = [pa.array(np.array(c, np.int64)) for c in numbers] + [pa.array(groups, pa.string()), pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(pairs)))]
+                yield pa.record_batch([part["row"], part["doc_id"], *found], ["row", "doc_id", *counts, "groups_sha256", "pairs"])
+                first, size = last, 0
+
+    return columns.mapInArrow(align, schema)
 
 
 def rated_pairs(links: DataFrame, second_ids: int) -> DataFrame:

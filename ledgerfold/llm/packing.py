@@ -16,6 +16,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -58,10 +59,14 @@ class ByteEncoder:
         special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         ranks = {s: i for s, i in ranks.items() if i not in special.values()}
         self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self.unsplit = tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
-        self.bytes = {i: s for s, i in ranks.items()}  # special tokens left out
+        self.ranks = ranks
         self.units: dict[str, bytes] = {}
 
+    @cached_property
+    def unsplit(self) -> tiktoken.Encoding:
+        """Encodes a whole text as one piece; built only for texts with long runs of blanks."""
+        return tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=self.ranks, special_tokens={})
+
     def _unit(self, unit: str) -> list[int]:
         blanks = _BLANKS.match(unit).end() if len(unit) >= LONG_UNIT else 0
         if blanks < LONG_UNIT:
