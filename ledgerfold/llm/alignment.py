@@ -31,6 +31,7 @@ from ledgerfold.llm.tables import kept, read
 PART_BYTES = 1024  # a longer text is cut at the next place where tokens of both end, and its parts move side by side
 TEXT_BYTES = 1 << 21  # aligned at once
 SHARED_PAIRS = 500_000  # at most so many pairs of ids go to every task, the most frequent ones; the others are joined
+RATED_LINKS = 1 << 20
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
 _aligners: dict[tuple[str, bytes], "Aligner"] = {}
 
@@ -209,22 +210,31 @@ def agreement(docs: DataFrame, description: str, model: bytes, shared_pairs: int
     rated = rated_pairs(links, sentencepiece.SentencePieceProcessor(model_proto=model).get_piece_size())
     shared = docs.sparkSession.sparkContext.broadcast(frequent_pairs(rated, shared_pairs))
 
-    @F.arrow_udf(f"n_best long, count_sum long, others {links.schema['pairs'].dataType.simpleString()}")
-    def rate(pairs: pa.Array) -> pa.Array:
+    kept_columns = [c for c in links.columns if c != "pairs"]
+    schema = ", ".join(f"{c} {links.schema[c].dataType.simpleString()}" for c in kept_columns)
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, count, best = shared.value
-        own, bounds = pairs.values.to_numpy(), pairs.offsets.to_numpy()
-        place = np.searchsorted(known, own)
-        hit = known[np.minimum(place, len(known) - 1)] == own if len(known) else np.zeros(len(own), bool)
-        sums = []
-        for values in (best, count):
-            rated = np.zeros(len(own) + 1, np.int64)
-            rated[1:][hit] = values[place[hit]]
-            sums.append(pa.array(np.diff(np.cumsum(rated)[bounds])))
-        missed = np.append(0, np.cumsum(~hit))[bounds]
-        others = pa.ListArray.from_arrays(pa.array(missed, pa.int32()), pa.array(own[~hit], pairs.type.value_type))
-        return pa.StructArray.from_arrays([*sums, others], ["n_best", "count_sum", "others"])
-
-    part = links.withColumn("rated", rate("pairs")).select(*(c for c in links.columns if c != "pairs"), "rated.*")
+        for batch in batches:
+            bounds = batch["pairs"].offsets.to_numpy()
+            first = 0
+            while first < len(batch):  # a few texts at a time, as a batch may hold millions of links
+                last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + RATED_LINKS, "right")) - 1)
+                own, ends = batch["pairs"].values[bounds[first] : bounds[last]].to_numpy(), bounds[first : last + 1] - bounds[first]
+                place = np.searchsorted(known, own)
+                hit = known[np.minimum(place, len(known) - 1)] == own if len(known) else np.zeros(len(own), bool)
+                sums = []
+                for values in (best, count):
+                    rated = np.zeros(len(own) + 1, np.int64)
+                    rated[1:][hit] = values[place[hit]]
+                    sums.append(pa.array(np.diff(np.cumsum(rated)[ends])))
+                missed = pa.array(np.append(0, np.cumsum(~hit))[ends], pa.int32())
+                others = pa.ListArray.from_arrays(missed, pa.array(own[~hit], batch["pairs"].type.value_type))
+                part = batch.slice(first, last - first)
+                yield pa.record_batch([*(part[c] for c in kept_columns), *sums, others], [*kept_columns, "n_best", "count_sum", "others"])
+                first = last
+
+    part = links.mapInArrow(rate, f"{schema}, n_best long, count_sum long, others {links.schema['pairs'].dataType.simpleString()}")
     part = kept(part, "rated-alignments")
     rare = part.select("row", F.explode("others").alias("pair")).join(rated, "pair").groupBy("row")
     rare = rare.agg(F.sum(F.col("best").cast("long")).alias("more_best"), F.sum("links").alias("more_links"))
