@@ -17,7 +17,7 @@ from ledgerfold.functions.json_body import (
     get_array, get_date, get_int, get_int_array, get_str, get_text, get_timestamp, has_value,
     parse_body, sections_in_text_order,
 )
-from ledgerfold.operators.intervals import TIME_LEVELS, levels_for, nearest, stab_join, time_position
+from ledgerfold.operators.predecessors import latest_with_lower_key
 from ledgerfold.session import ensure_checkpoint_dir
 from ledgerfold.sources.tables import Tables
 
@@ -144,41 +144,11 @@ def latest_filings(filings: DataFrame, filing_type: str | None = None) -> DataFr
                     F.col("best.filing_date").alias("filing_date")))
 
 
-def previous_completed_filing(filings: DataFrame, levels: int | None = None) -> DataFrame:
-    """For each filing, the latest-effective completed filing with both a lower id and an earlier effective date.
-
-    Step 1: the nearest completed filing by effective date (a dyadic as-of
-    lookup) is the answer whenever its id is also lower, the usual case.
-    Step 2, for the rest: the completed filing just below in id order, when it
-    is also earlier, bounds the answer from below, so only completed filings
-    dated inside [that bound, own date) are candidates; they are found with
-    the interval-stabbing join, which pairs a filing only with candidates
-    inside its window, and the best one with a lower id wins.
-    """
-    pos = time_position(F.col("effective_date"))
-    probes = filings.where(F.col("effective_date").isNotNull()).select(
-        F.col("id").alias("filing_id"), "business_id", pos.alias("pos"))
-    done = filings.where((F.col("status") == "COMPLETED") & F.col("effective_date").isNotNull()).select(
-        "business_id", F.col("id").alias("c_id"), pos.alias("c_pos"))
-    levels = levels or TIME_LEVELS
-    near = nearest(probes, done, ["business_id"], ["filing_id"], "pos", "c_pos",
-                   F.struct(F.col("c_pos"), F.col("c_id")), levels, direction="before", inclusive=False)
-    resolved = near.where(F.col("nearest").isNull() | (F.col("nearest.c_id") < F.col("filing_id")))
-    unresolved = near.where(F.col("nearest").isNotNull() & (F.col("nearest.c_id") >= F.col("filing_id"))).select(
-        "filing_id", "business_id", "pos")
-    id_levels = levels_for(filings.agg(F.max("id")).first()[0] or 1)
-    below = nearest(unresolved, done, ["business_id"], ["filing_id"], "filing_id", "c_id",
-                    F.struct(F.col("c_id"), F.col("c_pos")), id_levels, direction="before", inclusive=False,
-                    out="below")
-    windows = below.select("filing_id", "business_id", "pos",
-                           F.when(F.col("below.c_pos") < F.col("pos"), F.col("below.c_pos")).otherwise(F.lit(0))
-                           .cast("bigint").alias("lo"))
-    pairs = stab_join(done, windows, ["business_id"], "c_pos", "lo", "pos", levels)
-    exact = (pairs.where(F.col("c_id") < F.col("filing_id"))
-             .groupBy("filing_id").agg(F.max(F.struct("c_pos", "c_id")).alias("best")))
-    fixed = (unresolved.select("filing_id").join(exact, "filing_id", "left")
-             .select("filing_id", F.col("best.c_id").alias("previous_filing_id")))
-    return resolved.select("filing_id", F.col("nearest.c_id").alias("previous_filing_id")).unionByName(fixed)
+def previous_completed_filing(filings: DataFrame) -> DataFrame:
+    """For each dated filing, the latest-effective completed filing with both a lower id and an earlier effective date."""
+    dated = filings.where(F.col("effective_date").isNotNull())
+    return latest_with_lower_key(dated, "business_id", "effective_date", "id", F.col("status") == "COMPLETED",
+                                 "previous_filing_id").withColumnRenamed("id", "filing_id")
 
 
 def ledger_page(
