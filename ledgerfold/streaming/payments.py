@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import os
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold import DEFAULT_AS_OF
 from ledgerfold.functions.json_body import get_text, parse_body
-from ledgerfold.sources.sinks import publish_messages
+from ledgerfold.session import join_path
 from ledgerfold.sources.tables import Tables
-from ledgerfold.session import path_exists
-from ledgerfold.streaming.feeds import fresh_state_dir, overwrite_each_batch, read_table_stream, await_caught_up
+from ledgerfold.streaming.feeds import await_caught_up, fresh_state_dir, read_table_stream
+from ledgerfold.streaming.releases import release_in_time
+from ledgerfold.streaming.state import BucketedTable
 
 PUBLISHED_SCHEMA = "payload struct<filing: struct<id: bigint>>"  # stated, as a run may have published nothing
 PROGRESS_SCHEMA = "payment_id string, completed boolean, paid_at timestamp"
@@ -40,65 +41,64 @@ def token_progress(payments: DataFrame) -> DataFrame:
         F.min(F.when(done, F.col("published_at"))).alias("paid_at"))
 
 
+def matched_filings(filings: DataFrame) -> DataFrame:
+    """The filing that each payment token belongs to (the first of several), in ``f``."""
+    return (filings.where(F.col("payment_id").isNotNull()).groupBy("payment_id")
+            .agg(F.min_by(F.struct(F.col("id").alias("filing_id"), "status", "effective_date"), "id").alias("f")))
+
+
 def settle_payments(progress: DataFrame, filings: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Outcome and release decision per token given the token progress table."""
-    matched = (filings.where(F.col("payment_id").isNotNull()).groupBy("payment_id")
-               .agg(F.min_by(F.struct(F.col("id").alias("filing_id"), "status", "effective_date"), "id").alias("f")))
     outcome = (F.when(F.col("f").isNull(), "UNMATCHED")
                .when(F.col("f.status") == "COMPLETED", "IGNORED_COMPLETED")
                .when(~F.col("completed"), "IGNORED_FAILED")
                .otherwise("PAID"))
     release = F.coalesce((outcome == "PAID") & (F.col("f.effective_date") <= F.lit(as_of).cast("timestamp")),
                          F.lit(False))
-    return progress.join(matched, "payment_id", "left").select(
+    return progress.join(matched_filings(filings), "payment_id", "left").select(
         "payment_id", F.col("f.filing_id").alias("filing_id"), outcome.alias("outcome"), release.alias("release"),
         "paid_at", F.col("f.effective_date").alias("effective_date"))
 
 
-def effective_release(settled: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Paid filings with their release time: the later of payment and effective date."""
-    paid = settled.where(F.col("outcome") == "PAID")
-    release_at = F.greatest(F.col("paid_at"), F.col("effective_date"))
-    return paid.groupBy("filing_id").agg(F.min("paid_at").alias("paid_at"),
-                                         F.max("effective_date").alias("effective_date")).select(
-        "filing_id", "paid_at", release_at.alias("release_at"),
-        F.coalesce(release_at <= F.lit(as_of).cast("timestamp"), F.lit(False)).alias("released"))
+def stream_token_progress(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
+    """Run the payment stream to completion and return the token progress table, of which a batch rewrites what it changes."""
+    tokens = BucketedTable(join_path(state_dir, "tokens"), PROGRESS_SCHEMA, ["payment_id"])
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = token_progress(batch)
+        tokens.update(new, batch_id, lambda held: held.unionByName(new).groupBy("payment_id").agg(
+            F.max("completed").alias("completed"), F.min("paid_at").alias("paid_at")))
+
+    await_caught_up(payment_messages(read_table_stream(spark, data_dir, "queue_messages")).writeStream.foreachBatch(handle)
+                    .option("checkpointLocation", join_path(state_dir, "checkpoint")).trigger(availableNow=True).start())
+    return tokens.rows(spark).drop("bucket")
 
-def stream_token_progress(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
-    """Run the payment stream to completion and return the token progress table it maintains."""
-    table = os.path.join(state_dir, "progress")
-    query = (token_progress(payment_messages(read_table_stream(spark, data_dir, "queue_messages")))
-             .writeStream.outputMode("complete").foreachBatch(overwrite_each_batch(table))
-             .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
-             .trigger(availableNow=True).start())
-    await_caught_up(query)
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], PROGRESS_SCHEMA)
-    return spark.read.schema(PROGRESS_SCHEMA).parquet(table)
+
+def release_paid_filings(spark: SparkSession, data_dir: str, state_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Paid filings with the later of payment and effective date, held in the stream's state until then.
+
+    A filing that is already completed takes no payment. Each released one is published to the filer once.
+    """
+    completed = payment_messages(read_table_stream(spark, data_dir, "queue_messages")).where("status = 'COMPLETED'")
+    open_filings = matched_filings(Tables(spark, data_dir).filings).select("payment_id", "f.*").where("not status <=> 'COMPLETED'")
+    return release_in_time(completed.select("payment_id", F.col("published_at").alias("paid_at")),
+                           open_filings.select("payment_id", "filing_id", "effective_date"), state_dir, datetime.fromisoformat(as_of))
 
 
 def run_payment_stream_job(spark: SparkSession, data_dir: str, state_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The payment worker as a restartable job.
 
-    Progress state lives under ``state_dir``; after catching up it writes the
-    paid-status updates for matched filings, a report of unknown tokens, and
-    publishes released filings to the filer subject once each (released
-    filings already published are skipped on a rerun).
+    State lives under ``state_dir``. After catching up it writes the paid-status updates for matched
+    filings and a report of unknown tokens; filings whose time has come are published to the filer once each.
     """
     t = Tables(spark, data_dir)
     settled = settle_payments(stream_token_progress(spark, data_dir, state_dir), t.filings, as_of).cache()
     (settled.where(F.col("outcome") == "PAID").select("filing_id", F.lit("PAID").alias("status"),
                                                       F.col("paid_at").alias("payment_completion_date"))
-     .write.mode("overwrite").parquet(os.path.join(state_dir, "filing_updates")))
+     .write.mode("overwrite").parquet(join_path(state_dir, "filing_updates")))
     settled.where(F.col("outcome") == "UNMATCHED").select("payment_id").write.mode("overwrite").parquet(
-        os.path.join(state_dir, "unmatched_tokens"))
-    released = effective_release(settled, as_of).where("released").select("filing_id")
-    published_dir = os.path.join(state_dir, "published")
-    if path_exists(spark, published_dir):
-        released = released.join(spark.read.schema(PUBLISHED_SCHEMA).json(published_dir).select(F.col("payload.filing.id").alias("filing_id")),
-                                 "filing_id", "left_anti")
-    publish_messages(released.select(F.struct(F.col("filing_id").alias("id")).alias("filing")), "entity.filer", published_dir)
+        join_path(state_dir, "unmatched_tokens"))
+    release_paid_filings(spark, data_dir, state_dir, as_of)
     return settled
 
 
@@ -109,9 +109,8 @@ def stream_payments(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
 
 
 def stream_effective_release(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    t = Tables(spark, data_dir)
-    progress = stream_token_progress(spark, data_dir, fresh_state_dir(spark, "release"))
-    return effective_release(settle_payments(progress, t.filings, as_of), as_of)
+    released = release_paid_filings(spark, data_dir, fresh_state_dir(spark, "release"), as_of)
+    return released.where("filing_id is not null").select("filing_id", "paid_at", "release_at", "released")
 
 
 def run_stream_payments(spark: SparkSession, data_dir: str) -> DataFrame:

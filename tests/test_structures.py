@@ -5,7 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from ledgerfold.plans import audits, structures
-from ledgerfold.streaming import filer, payments, retries
+from ledgerfold.streaming import filer, payments, releases, retries
 from ledgerfold.streaming.state import written
 from tests.test_no_data_lost import at, filing, rows
 
@@ -110,6 +110,27 @@ def test_payment_job_runs_again_after_releasing_nothing(spark, tmp_path):
         assert sent() == expected
 
 
+def test_releases_wait_for_their_time_and_for_unknown_filings(spark, tmp_path):
+    """One filing is stored only after its payment, one takes effect later, one long after pandas' last timestamp."""
+    feed, state = tmp_path / "payments", str(tmp_path / "state")
+    known = [("late", 2, at("2020-01-01")), ("far", 3, at("3000-01-01T00:00:00.000001")), ("soon", 4, at("2025-01-01"))]
+
+    def run(now, payments_in, filings):
+        spark.createDataFrame(payments_in, releases.PAID).write.mode("append").parquet(str(feed))
+        stream = spark.readStream.schema(releases.PAID).parquet(str(feed))
+        found = releases.release_in_time(stream, spark.createDataFrame(filings, "payment_id string, filing_id bigint, effective_date timestamp"), state, at(now))
+        sent = spark.read.schema(payments.PUBLISHED_SCHEMA).json(f"{state}/published").select("payload.filing.id").collect()
+        return {r.payment_id: (r.filing_id, r.paid_at, r.release_at, r.released) for r in found.collect()}, sorted(r.id for r in sent)
+
+    found, sent = run("2021-01-01", [("late", at("2020-05-01")), ("far", at("2020-06-01")), ("soon", at("2020-06-01"))], known[1:])
+    assert found["late"] == (None, at("2020-05-01"), None, False) and found["far"] == (3, at("2020-06-01"), known[1][2], False) and sent == []
+    found, sent = run("2021-01-02", [("soon", at("2020-06-01"))], known)
+    assert found["late"] == (2, at("2020-05-01"), at("2020-05-01"), True) and not found["soon"][3] and sent == [2]
+    found, sent = run("2025-01-01", [("late", at("2020-04-01"))], known)
+    assert found["late"] == (2, at("2020-04-01"), at("2020-04-01"), True)
+    assert found["soon"] == (4, at("2020-06-01"), at("2025-01-01"), True) and not found["far"][3] and sent == [2, 4]
+
+
 def test_drift_between_ledger_and_registry(spark):
     filings = ledger(spark)
     address = lambda i, kind, street: {"id": i, "business_id": 1, "office_type": kind, "address_type": "mailing", "street": street, "transaction_id": 1, "operation_type": 0}
