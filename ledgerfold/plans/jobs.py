@@ -21,6 +21,7 @@ from ledgerfold.sources.sinks import publish_once, write_snapshot, write_titled_
 from ledgerfold.sources.tables import Tables
 
 CURSOR_SCHEMA = "cursor bigint"
+LINKS_SCHEMA = "filing_id bigint, event_id bigint"
 
 
 def run_ar_reminder_job(spark: SparkSession, data_dir: str, out_dir: str, run_date: str) -> DataFrame:
@@ -144,16 +145,18 @@ def run_inbound_sync_job(spark: SparkSession, data_dir: str, state_dir: str) ->
 
 
 def run_outbound_sync_job(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
-    """Hourly: write one legacy event per section of each sendable filing, record filing-event links,
-    and skip a business's later filings after a failure; the cursor is stored."""
+    """Hourly: write the legacy events of each sendable filing and skip a business's later filings after a failure.
+
+    The events name their filings. They are the only record of what was sent, so a run that stops sends
+    nothing twice; filings without events, or whose events need manual handling, are recorded without an event_id. The cursor is stored.
+    """
     t = Tables(spark, data_dir)
-    outcome = migration.advance_sync_cursor(t.filings, t.businesses, t.legacy_events)
+    events_path = os.path.join(state_dir, "legacy_events")
+    links = (spark.read.schema(LINKS_SCHEMA).parquet(events_path).select("filing_id").distinct().checkpoint()
+             if path_exists(spark, events_path) else None)
+    outcome = migration.advance_sync_cursor(t.filings, t.businesses, t.legacy_events, links).checkpoint()
     sent = outcome.where(F.col("outcome") == "SENT").select("filing_id")
-    events = migration.to_legacy_events(t.filings.join(sent.withColumnRenamed("filing_id", "id"), "id", "left_semi"),
-                                        t.businesses)
-    linked = events.where(~F.col("rejected")).withColumn(
-        "event_id", F.xxhash64("filing_id", "position"))
-    linked.write.mode("overwrite").parquet(os.path.join(state_dir, "legacy_events"))
-    linked.select("filing_id", "event_id").write.mode("overwrite").parquet(os.path.join(state_dir, "links"))
-    outcome.select("cursor").distinct().write.mode("append").parquet(os.path.join(state_dir, "outbound_cursor"))
+    events = sent.join(migration.to_legacy_events(t.filings, t.businesses), "filing_id", "left")
+    events.withColumn("event_id", F.when(~F.col("rejected"), F.xxhash64("filing_id", "position"))).write.mode("append").parquet(events_path)
+    outcome.where("cursor is not null").select("cursor").distinct().write.mode("append").parquet(os.path.join(state_dir, "outbound_cursor"))
     return outcome

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerfold import DEFAULT_AS_OF
+from ledgerfold.functions import filing_parts as fp
 from ledgerfold.functions.calendar import local_date
+from ledgerfold.functions.json_body import may_have_keys, parse_body
 from ledgerfold.functions.names import user_display_name
+from ledgerfold.operators.predecessors import latest_with_lower_key
 from ledgerfold.operators.versions import current, txn_levels, visible_at
 from ledgerfold.plans.apply import merge_aliases
 from ledgerfold.plans.checks import compliance_warnings
 from ledgerfold.plans.deadlines import ar_obligations, ar_windows, good_standing
 from ledgerfold.plans.filings import latest_filings, previous_completed_filing
-from ledgerfold.plans.temporal import name_changes, offices_as_of, parties_as_of, txn_probes
+from ledgerfold.plans.structures import SUBMITTERS
+from ledgerfold.plans.temporal import name_changes, offices_as_of, txn_probes
 from ledgerfold.session import ensure_checkpoint_dir
 from ledgerfold.sources.tables import Tables
 
@@ -143,57 +147,86 @@ def tax_authority_requests(filings: DataFrame, businesses: DataFrame, business_v
         ((F.col("request") != "REGISTER") & ~F.col("has_bn15")).alias("blocked"))
 
 
-def registration_changes(filings: DataFrame, address_versions: DataFrame, party_role_versions: DataFrame,
-                         parties: DataFrame, business_versions: DataFrame) -> DataFrame:
-    """For each completed registration change, what differs from the previous completed filing:
-    name, industry code, office address fields (country and type ignored), and parties."""
-    cor = filings.where((F.col("status") == "COMPLETED") & (F.col("filing_type") == "changeOfRegistration")) \
-        .select(F.col("id").alias("filing_id"))
+#: Filings that list the people and organisations of a firm.
+FIRM_LISTS = ("registration", "conversion", "correction", "changeOfRegistration")
+
+
+def listed_members(filings: DataFrame) -> DataFrame:
+    """The members (id, name) that completed filings list for a firm; those who only submit a filing are none."""
+    v = F.col("__body")
+
+    def members(section: str) -> Column:
+        roles = lambda p: F.transform(p["roles"], lambda r: F.regexp_replace(F.lower(F.trim(r)), r"\s+", "_"))
+        belongs = lambda p: p["name_key"].isNotNull() & (F.size(F.array_except(roles(p), F.array(*map(F.lit, SUBMITTERS)))) > 0)
+        return F.transform(F.filter(fp.parties(v, f"$.filing.{section}.parties"), belongs),
+                           lambda p: F.struct(p["officer_id"].alias("id"), p["name_key"].alias("name")))
+
+    read = filings.where((F.col("status") == "COMPLETED") & may_have_keys("filing_json", "parties")).withColumn("__body", parse_body("filing_json"))
+    return (read.select(F.col("id").alias("filing_id"), F.array_distinct(F.concat(*map(members, FIRM_LISTS))).alias("members"))
+            .where(F.size("members") > 0))
+
+
+def member_changes(now: Column, before: Column) -> Column:
+    """Renamed, new and ceased members between two lists (change, party_id, old, new).
+
+    Members with the same id are the same. Those whose id is missing or not on the other list are matched by name.
+    """
+    def change(kind: str, party_id: Column, old: Column, new: Column) -> Column:
+        return F.struct(F.lit(kind).alias("change"), party_id.alias("party_id"), old.alias("old"), new.alias("new"))
+
+    def unmatched(some: Column, others: Column) -> Column:
+        return F.filter(some, lambda m: ~F.exists(others, lambda o: F.coalesce(o["id"] == m["id"], F.lit(False))))
+
+    def unnamed(some: Column, others: Column) -> Column:
+        return F.filter(some, lambda m: ~F.exists(others, lambda o: o["name"] == m["name"]))
+
+    none = F.lit(None).cast("string")
+    same_id = F.flatten(F.transform(now, lambda m: F.transform(
+        F.filter(before, lambda o: (o["id"] == m["id"]) & (o["name"] != m["name"])), lambda o: change("PARTY_RENAMED", m["id"], o["name"], m["name"]))))
+    joined, left = unmatched(now, before), unmatched(before, now)
+    return F.concat(same_id, F.transform(unnamed(joined, left), lambda m: change("PARTY_NEW", m["id"], none, m["name"])),
+                    F.transform(unnamed(left, joined), lambda m: change("PARTY_CEASED", m["id"], m["name"], none)))
+
+
+def registration_changes(filings: DataFrame, address_versions: DataFrame, business_versions: DataFrame) -> DataFrame:
+    """What each completed registration change altered: (filing_id, change, party_id, old, new).
+
+    Name, industry code and office addresses (country and type ignored) are compared with the registry as it
+    stood at the previous completed filing, members with the previous filing that lists the firm's members.
+    """
+    completed = filings.where(F.col("status") == "COMPLETED")
+    wanted = completed.where(F.col("filing_type") == "changeOfRegistration").select(F.col("id").alias("filing_id"), "business_id")
+    firms = filings.join(wanted.select("business_id").distinct(), "business_id", "left_semi")
     # The pairs feed several joins; they are materialised once in the shared checkpoint folder.
     ensure_checkpoint_dir(filings.sparkSession)
-    prev = previous_completed_filing(filings).join(cor, "filing_id", "left_semi").where(
-        F.col("previous_filing_id").isNotNull()).checkpoint(eager=True)
+    prev = previous_completed_filing(firms).join(wanted, "filing_id", "left_semi").where(F.col("previous_filing_id").isNotNull()).checkpoint()
     # Only the registration changes and their previous filings need a point-in-time state.
-    needed = prev.select(F.col("filing_id").alias("id")).unionByName(
-        prev.select(F.col("previous_filing_id").alias("id"))).distinct()
-    probes = filings.where(F.col("transaction_id").isNotNull()).join(needed, "id", "left_semi")
+    needed = prev.select(F.col("filing_id").alias("id")).unionByName(prev.select(F.col("previous_filing_id").alias("id"))).distinct()
+    probes = firms.where(F.col("transaction_id").isNotNull()).join(needed, "id", "left_semi")
     bv = business_versions.select(F.col("id").alias("business_id"), "transaction_id", "end_transaction_id",
                                   "operation_type", "legal_name", "naics_code")
     levels = txn_levels((filings, "transaction_id"), (business_versions, "transaction_id"))
     state = (visible_at(txn_probes(probes), bv, ["business_id"], "T", levels).groupBy("filing_id")
-             .agg(F.max(F.struct("version_txn", "legal_name", "naics_code")).alias("s")))
-    now = state.select("filing_id", F.col("s.legal_name").alias("name"), F.col("s.naics_code").alias("naics"))
-    before = state.select(F.col("filing_id").alias("previous_filing_id"), F.col("s.legal_name").alias("p_name"),
-                          F.col("s.naics_code").alias("p_naics"))
-    scalar = (prev.join(now, "filing_id").join(before, "previous_filing_id")
-              .select("filing_id", F.explode(F.array_compact(F.array(
-                  F.when(~F.col("name").eqNullSafe(F.col("p_name")), F.lit("NAME")),
-                  F.when(~F.col("naics").eqNullSafe(F.col("p_naics")), F.lit("NAICS"))))).alias("change"))
-              .select("filing_id", "change", F.lit(None).cast("bigint").alias("party_id")))
-    off = offices_as_of(probes, address_versions).select(
-        "filing_id", "office_type", "address_type", F.struct("street", "city", "region", "postal_code").alias("a"))
-    off_prev = off.select(F.col("filing_id").alias("previous_filing_id"), "office_type", "address_type",
-                          F.col("a").alias("p_a"))
-    addr = (prev.join(off, "filing_id").join(off_prev, ["previous_filing_id", "office_type", "address_type"], "left")
-            .where(~F.col("a").eqNullSafe(F.col("p_a")))
-            .select("filing_id", F.concat(F.lit("ADDRESS_"), F.upper("address_type")).alias("change"),
-                    F.lit(None).cast("bigint").alias("party_id")).distinct())
-    ppl = parties_as_of(probes, party_role_versions, parties, address_versions).select(
-        "filing_id", "party_id", F.concat_ws(" ", "first_name", "last_name", "organization_name").alias("n"))
-    ppl_prev = ppl.select(F.col("filing_id").alias("previous_filing_id"), "party_id", F.col("n").alias("p_n"))
-    cur = prev.join(ppl, "filing_id")
-    both = cur.join(ppl_prev, ["previous_filing_id", "party_id"], "left")
-    party_rows = both.select(
-        "filing_id", "party_id",
-        F.when(F.col("p_n").isNull(), "PARTY_NEW").when(F.col("n").isNull(), "PARTY_CEASED")
-        .when(F.col("n") != F.col("p_n"), "PARTY_RENAMED").alias("change"))
-    ceased = (ppl_prev.join(prev, "previous_filing_id").join(ppl.select("filing_id", "party_id"),
-                                                             ["filing_id", "party_id"], "left_anti")
-              .select("filing_id", F.lit("PARTY_CEASED").alias("change"), "party_id"))
-    new_or_renamed = party_rows.where(F.col("filing_id").isNotNull() & F.col("change").isin("PARTY_NEW",
-                                                                                           "PARTY_RENAMED"))
-    return scalar.unionByName(addr).unionByName(new_or_renamed.select("filing_id", "change", "party_id")) \
-        .unionByName(ceased)
+             .agg(F.max(F.struct("version_txn", "legal_name", "naics_code")).alias("now")))
+    before = state.select(F.col("filing_id").alias("previous_filing_id"), F.col("now").alias("then"))
+    fields = F.array(*(F.struct(F.lit(n).alias("change"), F.col(f"then.{c}").alias("old"), F.col(f"now.{c}").alias("new"))
+                       for n, c in (("NAME", "legal_name"), ("NAICS", "naics_code"))))
+    scalar = prev.join(state, "filing_id").join(before, "previous_filing_id").select("filing_id", F.inline(fields))
+    place = F.concat_ws(", ", "street", "city", "region", "postal_code")
+    offices = offices_as_of(probes, address_versions).select("filing_id", "office_type", "address_type", place.alias("new"))
+    offices_then = offices.select(F.col("filing_id").alias("previous_filing_id"), "office_type", "address_type", F.col("new").alias("old"))
+    moved = prev.join(offices, "filing_id").join(offices_then, ["previous_filing_id", "office_type", "address_type"], "left").select(
+        "filing_id", F.concat(F.lit("ADDRESS_"), F.upper("address_type")).alias("change"), "old", "new")
+    altered = scalar.unionByName(moved).where(~F.col("old").eqNullSafe(F.col("new"))).distinct()
+
+    lists = listed_members(firms).checkpoint()  # small; the bodies are read once
+    dated = firms.join(lists.select(F.col("filing_id").alias("id")), "id", "left_semi").where("effective_date is not null")
+    earlier = latest_with_lower_key(dated, "business_id", "effective_date", "id", F.lit(True), "previous_filing_id").select(
+        F.col("id").alias("filing_id"), "previous_filing_id").where("previous_filing_id is not null")
+    pairs = earlier.join(wanted, "filing_id", "left_semi").join(lists, "filing_id").join(
+        lists.select(F.col("filing_id").alias("previous_filing_id"), F.col("members").alias("earlier_members")), "previous_filing_id")
+    members = pairs.select("filing_id", F.inline(member_changes(F.col("members"), F.col("earlier_members"))))
+    return members.unionByName(altered.withColumn("party_id", F.lit(None).cast("bigint")))
 
 
 def run_business_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,4 +253,4 @@ def run_tax_authority_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_registration_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return registration_changes(t.filings, t.address_versions, t.party_role_versions, t.parties, t.business_versions)
+    return registration_changes(t.filings, t.address_versions, t.business_versions)

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("businesses", "business_versions", "filings", "parties", "party_role_versions", "address_versions",
-          "share_class_versions", "users", "naics_structures", "legacy_events", "legacy_parties", "queue_messages")
+          "share_class_versions", "users", "naics_structures", "legacy_events", "legacy_parties", "legacy_corporations", "queue_messages")
 
 
 def canon(value):

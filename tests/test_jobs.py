@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from ledgerfold.plans import gazette, reports, snapshots
+from ledgerfold.plans import gazette, jobs, reports, snapshots
 from ledgerfold.sources.tables import Tables
 from ledgerfold.streaming import events, messages, payments
 
@@ -95,3 +95,14 @@ def test_message_tracker_records_status_and_cuts_errors(spark, sf_dir, tmp_path)
     assert failed.count() == 3
     assert failed.agg(F.max(F.length("last_error"))).first()[0] == messages.LAST_ERROR_LIMIT
     assert out.where(F.col("attempts") < 1).count() == 0
+
+
+def test_outbound_sync_sends_nothing_twice(spark, tiny_dir, tmp_path):
+    state = str(tmp_path / "outbound")
+    first = jobs.run_outbound_sync_job(spark, tiny_dir, state).where("outcome = 'SENT'").count()
+    events = spark.read.parquet(os.path.join(state, "legacy_events"))
+    count = events.count()
+    assert first == events.select("filing_id").distinct().count() > 0
+    assert events.where("size(opened) > 0").count() > 0
+    assert jobs.run_outbound_sync_job(spark, tiny_dir, state).where("outcome = 'SENT'").count() == 0
+    assert spark.read.parquet(os.path.join(state, "legacy_events")).count() == count
