@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from ledgerfold.operators.intervals import levels_for, nearest, stab_join
+from ledgerfold.operators.intervals import levels_for, nearest, stab_join, with_ancestors, with_leaves
 from ledgerfold.operators.numbering import sequence_number
 
 
@@ -61,6 +61,32 @@ def test_hot_key_interval_join_emits_only_matches(spark):
     assert out.where(F.col("probe_id") != F.col("row_id")).count() == 0
 
 
+def test_interval_join_copies_rows_of_short_histories_once(spark):
+    # 100 keys with 5 rows each, at positions as far apart as transaction ids are.
+    rows = spark.range(500).selectExpr("id % 100 as k", "id * 300000000000000 as lo", "(id + 1) * 300000000000000 as hi")
+    with_leaf, = with_leaves(rows, ["k"], F.array("lo", "hi"), 58, rows)
+    assert with_ancestors(with_leaf, "lo", 58).count() == 500
+
+
+def test_nearest_and_interval_join_match_brute_force_over_long_histories_with_bursts(spark):
+    rng = random.Random(23)
+    # A busy key: half of its rows lie at one position or beside it.
+    spots = [rng.choice([10**15, 10**15 + rng.randrange(50), rng.randrange(10**17)]) for _ in range(600)]
+    rows = [(i, i % 20 // 19, lo, rng.choice([None, lo, lo + 1, lo + rng.randrange(10**16)])) for i, lo in enumerate(spots)]
+    probes = [(j, j % 3 // 2, rng.choice([rng.choice(spots), rng.randrange(10**17)])) for j in range(300)]
+    r = spark.createDataFrame(rows, "row_id int, k int, lo bigint, hi bigint")
+    p = spark.createDataFrame(probes, "probe_id int, k int, pos bigint")
+    levels = levels_for(2 * 10**17)
+    got = sorted((x.probe_id, x.row_id) for x in stab_join(p, r, ["k"], "pos", "lo", "hi", levels).collect())
+    assert got == sorted((j, i) for j, pk, pos in probes for i, k, lo, hi in rows if pk == k and lo <= pos and (hi is None or pos < hi))
+    for direction, inclusive in (("before", False), ("before", True), ("after", False), ("after", True)):
+        out = nearest(p, r, ["k"], ["probe_id"], "pos", "lo", F.struct("lo", "row_id"), levels, direction, inclusive)
+        for x in out.collect():
+            side = [(lo, i) for i, k, lo, _ in rows if k == x.k and (
+                lo == x.pos and inclusive or (lo < x.pos if direction == "before" else lo > x.pos))]
+            assert (tuple(x.nearest) if x.nearest else None) == ((max if direction == "before" else min)(side) if side else None)
+
+
 def test_sequence_number_is_consecutive_per_partition(spark):
     rng = random.Random(3)
     rows = [(rng.choice("ABC"), rng.randrange(0, 30), i) for i in range(300)]
