@@ -21,6 +21,7 @@ from ledgerfold.functions.names import party_name_key
 from ledgerfold.operators.intervals import nearest
 from ledgerfold.operators.numbering import sequence_number
 from ledgerfold.operators.versions import DELETE, current, txn_levels, visible_at
+from ledgerfold.session import ensure_checkpoint_dir
 from ledgerfold.sources.tables import Tables
 
 V = "__body"
@@ -233,12 +234,13 @@ def apply_registration_changes(filings: DataFrame, party_role_versions: DataFram
     filing and whom its list omits are ceased. A filing without a list ceases nobody.
     """
     s = "$.filing.changeOfRegistration"
+    ensure_checkpoint_dir(filings.sparkSession)
     f = completed_bodies(filings, "changeOfRegistration")
     base = f.select(F.col("id").alias("filing_id"), "business_id", "effective_date",
                     get_str(F.col(V), f"{s}.nameRequest.legalName").alias("new_name"),
                     get_str(F.col(V), f"{s}.business.naics.naicsCode").alias("naics_code"),
                     F.size(fp.offices(F.col(V), f"{s}.offices")).alias("n_addresses"),
-                    fp.parties(F.col(V), f"{s}.parties").alias("parties"))
+                    fp.parties(F.col(V), f"{s}.parties").alias("parties")).checkpoint()  # read several times; the bodies are parsed once
     scalar = base.select("filing_id", "business_id", F.explode(F.array_compact(F.array(
         F.when(F.col("new_name").isNotNull(), F.struct(F.lit("NAME").alias("change"), F.col("new_name").alias("detail"))),
         F.when(F.col("naics_code").isNotNull(), F.struct(F.lit("NAICS").alias("change"),
