@@ -3,8 +3,10 @@
 Vectors are lifted by one coordinate to equal length, so the largest inner
 product is the smallest distance. The distances of all vectors to a number of
 pivots are computed once. By the triangle inequality, each pivot bounds a
-query's distance to a vector from below; the largest bound counts. Vectors are
-evaluated in the order of their bounds, until no bound can beat what was found.
+query's distance to a vector from below; the largest bound counts. Vectors that lie
+near the same pivot are bounded and evaluated together, for many queries at once.
+Each query begins with its most promising group; afterwards a group meets only
+those queries whose bound can still beat what they found.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from ledgerfold.llm.vectors import distinct_enough, matrix, nearest, usable, usu
 
 PIVOTS = 32
 BLOCK_ROWS, BLOCK_QUERIES = 8192, 1024
-STEP = 512  # vectors evaluated between two looks at the bound
+STEP = 512  # vectors in a group
 
 
 def lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
@@ -40,19 +42,42 @@ def best_products(query: np.ndarray, near: np.ndarray, vectors: np.ndarray, tabl
 
     ``table`` holds the vectors' distances to the pivots, ``near`` the query's.
     """
-    bound = np.abs(table - near).max(1)
-    most = (longest + float(query @ query) - bound**2) / 2  # upper bound on the product
-    order = np.argsort(-most, kind="stable")
-    most = most[order] + 1e-6 * longest + 1
-    numbers, products = np.zeros(0, np.int64), np.zeros(0, vectors.dtype)
-    for first in range(0, len(order), STEP):
-        if len(products) == k and most[first] < products[-1]:
-            return numbers, products, first
-        part = order[first : first + STEP]
-        numbers, products = np.concatenate([numbers, part]), np.concatenate([products, vectors[part] @ query])
-        best = np.lexsort((ids[numbers], -products))[:k]
-        numbers, products = numbers[best], products[best]
-    return numbers, products, len(order)
+    numbers, products, evaluated = all_best_products(query[None], near[None], vectors, table, ids, k, longest)
+    found = numbers[0] >= 0
+    return numbers[0][found], products[0][found], evaluated
+
+
+def all_best_products(queries: np.ndarray, near: np.ndarray, vectors: np.ndarray, table: np.ndarray, ids: np.ndarray, k: int, longest: float) -> tuple[np.ndarray, np.ndarray, int]:
+    """Like ``best_products``, with a row for each of ``queries``; where there are fewer than ``k`` vectors, numbers end in -1."""
+    least = -np.inf if vectors.dtype.kind == "f" else -np.iinfo(vectors.dtype).max
+    numbers, products = np.full((len(queries), k), -1), np.full((len(queries), k), least, vectors.dtype)
+    closest = table.argmin(1)
+    order = np.lexsort((table[np.arange(len(table)), closest], closest))
+    groups = np.split(order, range(STEP, len(order), STEP))
+    bound = np.zeros((len(queries), len(groups)))
+    for group, rows in enumerate(groups):
+        nearest_to, farthest_from = table[rows].min(0), table[rows].max(0)
+        bound[:, group] = np.maximum(nearest_to - near, near - farthest_from).max(1).clip(0)
+    most = (longest + (queries.astype(float) ** 2).sum(1)[:, None] - bound**2) / 2 + 1e-6 * longest + 1  # upper bound on the products
+    first, evaluated = most.argmax(1), 0
+    for begin in (True, False):
+        for group, rows in enumerate(groups):
+            asking = np.flatnonzero(first == group if begin else (first != group) & (most[:, group] >= products[:, -1]))
+            if not len(asking):
+                continue
+            scores = queries[asking] @ vectors[rows].T
+            evaluated += scores.size
+            enough = products[asking, -1:]
+            if begin and len(rows) > k:
+                enough = np.partition(scores, -k, axis=1)[:, -k, None]
+            asked, better = np.nonzero(scores >= enough)
+            owner = np.concatenate([np.repeat(np.arange(len(asking)), k), asked])
+            number = np.concatenate([numbers[asking].ravel(), rows[better]])
+            score = np.concatenate([products[asking].ravel(), scores[asked, better]])
+            best = np.lexsort((ids[number], -score, owner))
+            best = best[np.searchsorted(owner[best], np.arange(len(asking)))[:, None] + np.arange(k)]
+            numbers[asking], products[asking] = number[best], score[best]
+    return numbers, products, evaluated
 
 
 def _numbers(count: int) -> Column:
@@ -86,17 +111,15 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
     asked = asked.select("vec_id", "vector", split, F.explode(_numbers(blocks)).alias("block"))
 
     def search(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        out = []
+        columns = [[], [], []]
         if len(asked) and len(stored):
             ids, x, table = stored["vec_id"].to_numpy(), matrix(stored["vector"]), matrix(stored["distances"])
-            q = matrix(asked["vector"])
+            query_ids, q = asked["vec_id"].to_numpy(), matrix(asked["vector"])
             near = distances(np.column_stack([q, np.zeros(len(q))]), pivots)
-            x, q = x.astype(exact), q.astype(exact)
-            for query_id, query, own in zip(asked["vec_id"].to_numpy(), q, near):
-                numbers, products, _ = best_products(query, own, x, table, ids, k + 1, longest)
-                other = ids[numbers] != query_id
-                out.append((np.full(other.sum(), query_id)[:k], ids[numbers][other][:k], products[other][:k].astype(np.int64)))
-        columns = [np.concatenate(c) for c in zip(*out)] if out else [[], [], []]
+            numbers, products, _ = all_best_products(q.astype(exact), near, x.astype(exact), table, ids, k + 1, longest)
+            other = (numbers >= 0) & (ids[numbers] != query_ids[:, None])
+            other &= other.cumsum(1) <= k
+            columns = [np.repeat(query_ids, other.sum(1)), ids[numbers[other]], products[other].astype(np.int64)]
         return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "vec_id", "score"), columns)})
 
     found = asked.groupBy("block", "part").cogroup(table.groupBy("block", "part")).applyInArrow(search, "query_id long, vec_id long, score long")

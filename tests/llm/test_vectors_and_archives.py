@@ -42,6 +42,20 @@ def test_bounds_spare_most_of_clustered_vectors():
     assert numbers.tolist() == np.argsort(-(x @ query))[:5].tolist() and seen < len(x) / 2
 
 
+@pytest.mark.parametrize("exact", [np.float64, np.int64])
+def test_many_queries_share_each_group_of_vectors(exact):
+    x = np.random.default_rng(3).integers(-9, 10, (1500, 4)).astype(float)
+    x[700:760] = x[5]
+    longest = float((x * x).sum(1).max())
+    points, ids = pivots.lifted(x, longest), np.random.default_rng(4).permutation(1500)
+    near, table = pivots.distances(np.column_stack([x[:90], np.zeros(90)]), points[:8]), pivots.distances(points, points[:8])
+    numbers, products, _ = pivots.all_best_products(x[:90].astype(exact), near, x.astype(exact), table, ids, 7, longest)
+    want = [np.lexsort((ids, -(x @ query)))[:7] for query in x[:90]]
+    assert numbers.tolist() == [w.tolist() for w in want] and (products == [x[w] @ query for w, query in zip(want, x)]).all()
+    few = pivots.all_best_products(x[:90].astype(exact), near, x[:3].astype(exact), table[:3], ids[:3], 7, longest)[0]
+    assert (few[:, 3:] == -1).all() and (np.sort(few[:, :3]) == [0, 1, 2]).all()
+
+
 def test_hilbert_neighbours_find_nearly_all(spark):
     x, table = vectors(spark, 1500)
     got = {}
