@@ -10,7 +10,7 @@ fingerprints are compared by the bits that their filters share beyond chance.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -191,6 +191,20 @@ def fingerprint(text: Column, ranks: np.ndarray) -> Column:
     return printed(text)
 
 
+def printed_and_compared(columns: Sequence[pa.Array], ranks: np.ndarray) -> tuple[list[pa.Array], list[pa.Array]]:
+    """``fingerprint`` of every text of some equally long columns, and the ``likeness`` of each later column to the first.
+
+    A text that stands in several places is fingerprinted once. All fingerprints are in
+    memory at the same time, so callers pass a few rows after the other.
+    """
+    texts = pa.concat_arrays([c.cast(pa.large_string()).fill_null("") for c in columns]).dictionary_encode()
+    chains = list(filter_chains(texts.dictionary, ranks))
+    prints = pa.array([base64.b64encode(x.tobytes()).decode() for x in chains], pa.string())
+    own, *others = places = texts.indices.to_numpy().reshape(len(columns), -1)
+    alike = [pa.array([shared_bits(chains[a], chains[b]) for a, b in zip(own, other)], pa.float64()) for other in others]
+    return [prints.take(pa.array(p)) for p in places], alike
+
+
 def likeness(left: Column, right: Column) -> Column:
     """How alike two fingerprints are, from 0 to 1; two of empty texts are equal, and a null counts as one of them."""
 

@@ -89,6 +89,17 @@ def test_fingerprints_tell_copies_edits_and_others_apart(spark):
     assert digests.window_ranks(docs.where("false")).tolist() == digests.rarity_ranks(np.zeros(digests.LEVELS, np.int64)).tolist()
 
 
+def test_comparing_texts_equals_comparing_their_fingerprints(spark):
+    texts = [*prose(7, 30), *ODD]
+    columns = [texts, texts[1:] + texts[:1], texts[::-1]]
+    docs = spark.createDataFrame(list(zip(*columns)), "text string, next string, far string").coalesce(1)
+    ranks = digests.window_ranks(docs)
+    prints = docs.select(*(digests.fingerprint(F.col(c), ranks).alias(c) for c in docs.columns))
+    want = prints.select("*", *(digests.likeness(F.col("text"), F.col(c)) for c in ("next", "far"))).collect()
+    got, alike = digests.printed_and_compared([pa.array(c, pa.string()) for c in columns], ranks)
+    assert list(zip(*(x.to_pylist() for x in [*got, *alike]))) == [tuple(r) for r in want]
+
+
 def test_fingerprints_do_not_depend_on_neighbours_or_parts(monkeypatch):
     texts = [*prose(5, 40), *ODD, "".join(prose(6, 300))]
     ranks = digests.rarity_ranks(digests.level_counts(pa.array(texts)))
